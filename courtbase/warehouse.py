@@ -9,14 +9,13 @@ down to the Parquet scans.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbase.operators import fantasy, identity, quality, roles, season
-from courtbase.sources import external, feeds, live, overrides, rosters, schedule
+from courtbase.sources import external, feeds, fs, live, overrides, rosters, schedule
 
 SOURCE_TABLES = [
     "teams",
@@ -44,9 +43,9 @@ class Warehouse:
 
     def source(self, name: str) -> DataFrame:
         """One source table, read by name."""
-        path = os.path.join(self.root, f"{name}.{self.fmt}")
-        if not os.path.exists(path) and os.path.exists(os.path.join(self.root, name)):
-            path = os.path.join(self.root, name)
+        path = f"{self.root}/{name}.{self.fmt}"
+        if not fs.exists(self.spark, path) and fs.exists(self.spark, f"{self.root}/{name}"):
+            path = f"{self.root}/{name}"
         return self.spark.read.format(self.fmt).load(path)
 
     # Base tables ---------------------------------------------------------

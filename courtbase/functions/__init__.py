@@ -6,6 +6,8 @@ from courtbase.functions.columns import (
     competition_of,
     contains_ci,
     div,
+    exact_mean,
+    exact_sum,
     first_token,
     is_flag_set,
     name_key,
@@ -20,6 +22,8 @@ __all__ = [
     "competition_of",
     "contains_ci",
     "div",
+    "exact_mean",
+    "exact_sum",
     "first_token",
     "is_flag_set",
     "name_key",

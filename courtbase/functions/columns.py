@@ -31,6 +31,22 @@ def rnd(c: str | Column, places: int) -> Column:
     return F.round(col(c) * F.lit(scale), 0) / F.lit(scale)
 
 
+def exact_sum(c: str | Column, scale: int) -> Column:
+    """Sum of values that sit on a grid of ``1/scale`` (cents, seconds, tenths).
+
+    Each value is snapped to its integer count of grid steps before summing,
+    so the total is exact and does not depend on the order in which partial
+    sums arrive from tasks; rounding the result afterwards is then stable
+    even on ties such as 16.775.
+    """
+    return F.sum(F.round(col(c) * F.lit(float(scale)))) / F.lit(float(scale))
+
+
+def exact_mean(c: str | Column, scale: int) -> Column:
+    """Mean of values on a ``1/scale`` grid, with the exact sum of :func:`exact_sum`."""
+    return F.sum(F.round(col(c) * F.lit(float(scale)))) / F.count(col(c)) / F.lit(float(scale))
+
+
 def div(a: str | Column, b: str | Column) -> Column:
     """Division that yields NULL on a zero or NULL divisor."""
     return F.try_divide(col(a), col(b))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from courtbase.functions import div, rnd
+from courtbase.functions import div, exact_mean, exact_sum, rnd
 
 
 @dataclass(frozen=True)
@@ -127,17 +127,17 @@ def fantasy_player_season(fpg: DataFrame, players: DataFrame) -> DataFrame:
     a = played.groupBy("season_code", "person_code").agg(
         F.max_by("team_code", "game_code").alias("team_code"),
         F.count(F.lit(1)).alias("games_played"),
-        F.sum("_m").alias("_min"),
-        F.avg("_m").alias("_mpg"),
-        F.sum(mod).alias("_mt"),
-        F.avg(mod).alias("_mavg"),
+        exact_sum("minutes", 60).alias("_min"),
+        exact_mean("minutes", 60).alias("_mpg"),
+        exact_sum(mod, 100).alias("_mt"),
+        exact_mean(mod, 100).alias("_mavg"),
         F.stddev_samp(mod).alias("_msd"),
         F.percentile(mod, 0.25).alias("_p25"),
         F.percentile(mod, 0.75).alias("_p75"),
         F.min(mod).alias("_worst"),
         F.max(mod).alias("_best"),
-        F.sum(cla).alias("_ct"),
-        F.avg(cla).alias("_cavg"),
+        exact_sum(cla, 100).alias("_ct"),
+        exact_mean(cla, 100).alias("_cavg"),
         F.stddev_samp(cla).alias("_csd"),
         F.count_if(F.col("double_count") >= 2).alias("double_doubles"),
     )

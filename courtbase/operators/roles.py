@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from courtbase.functions import competition_of, div, rnd, season_year
+from courtbase.functions import competition_of, div, exact_mean, exact_sum, rnd, season_year
 
 ROTATION_STYLES = ["deep", "balanced", "short"]
 MIN_COACH_GAMES = 10
@@ -41,7 +41,7 @@ def coach_rotation_profile(sides: DataFrame, lines: DataFrame, min_games: int =
         F.avg("used").alias("_used"),
         F.avg("p15").alias("_p15"),
         F.avg("p20").alias("_p20"),
-        F.avg("top").alias("_top"),
+        exact_mean("top", 60).alias("_top"),
         F.avg("hhi").alias("_hhi"),
     )
     prof = prof.select(
@@ -84,11 +84,11 @@ def player_role_stability(lines: DataFrame, games: DataFrame, players: DataFrame
     on = j.where(F.col("seconds_played") > 0).withColumn("m", F.col("seconds_played") / 60.0)
     per = on.groupBy("season_code", "person_code", "team_code").agg(
         F.count(F.lit(1)).alias("games_played"),
-        F.avg("m").alias("_avg"),
+        exact_mean("m", 60).alias("_avg"),
         F.stddev_samp("m").alias("_sd"),
         F.min("m").alias("_min"),
         F.max("m").alias("_max"),
-        F.sum("m").alias("_sum"),
+        exact_sum("m", 60).alias("_sum"),
     )
     out = per.join(team_games, ["season_code", "team_code"], "left")
     p = players.select("person_code", F.col("name").alias("player_name"), "position_name")
@@ -150,9 +150,9 @@ def vacated_role(
     gone = gone.join(fp, ["prev_season", "person_code"], "left")
     agg = gone.groupBy("season_code", "team_code", "position_name").agg(
         F.count(F.lit(1)).alias("departed_players"),
-        F.sum("minutes_per_game").alias("_min"),
-        F.sum(F.coalesce("modern_per_game", F.lit(0.0))).alias("_fan"),
-        F.avg("minutes_per_game").alias("_avg"),
+        exact_sum("minutes_per_game", 10).alias("_min"),
+        exact_sum(F.coalesce("modern_per_game", F.lit(0.0)), 100).alias("_fan"),
+        exact_mean("minutes_per_game", 10).alias("_avg"),
         F.max("minutes_per_game").alias("biggest_departure_minutes"),
     )
     return agg.select(

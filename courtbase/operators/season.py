@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courtbase.functions import div, rnd
+from courtbase.functions import div, exact_sum, rnd
 from courtbase.sources.live import FIELD_GOAL_ACTIONS
 
 # Totals of player_season_stats: (output column, box-score column).
@@ -153,7 +153,7 @@ def team_season_stats(sides: DataFrame, teams: DataFrame) -> DataFrame:
     paired = paired.withColumn("_poss", (_possessions() + _possessions("opp_")) / 2.0)
     s = paired.groupBy("season_code", "team_code").agg(
         F.count(F.lit(1)).alias("games"),
-        F.sum("_poss").alias("_poss"),
+        exact_sum("_poss", 1000).alias("_poss"),
         *[F.sum(c).alias(c) for c in stats],
         *[F.sum(f"opp_{c}").alias(f"opp_{c}") for c in stats],
     )

@@ -9,7 +9,7 @@ import pytest
 
 from courtbase.plans import jobs
 from courtbase.reference_sql import statements
-from tests.conftest import assert_same_rows
+from tests.conftest import assert_same_rows, data_root
 
 SOURCE_TABLES = [
     "teams", "players", "games", "box_players", "box_teams", "shots", "plays",
@@ -26,8 +26,10 @@ def duck(sf_dir: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(statements()))
-def test_matches_reference_sql(spark, sf_dir, name):
+def test_matches_reference_sql(spark, name, folder):
+    sf_dir = os.path.join(data_root(), folder)
     df = getattr(jobs, name)(spark, sf_dir)
     con = duck(sf_dir)
     rel = con.sql(statements()[name])

@@ -13,6 +13,7 @@ from typing import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from courtbase.operators.season import overlapping_periods
 from courtbase.sources.live import FIELD_GOAL_ACTIONS, play_points
@@ -156,9 +157,15 @@ def quality_report(checks: list[Check], max_examples: int = 5) -> DataFrame:
     for c in checks:
         r = check_row(c, max_examples)
         rows = r if rows is None else rows.unionByName(r)
-    failed = rows.agg(
-        F.max((~F.col("passed") & (F.col("severity") == ERROR)).cast("int")).alias("_fail")
-    ).select(F.lit(1).alias("_k"), F.when(F.col("_fail") == 1, "FAIL").otherwise("PASS").alias("overall"))
-    return rows.withColumn("_k", F.lit(1)).join(F.broadcast(failed), "_k", "left").select(
-        "check_name", "severity", "checked", "violations", "passed", "examples", "overall"
+    # One row per check, so the status window over all rows sees eight rows; an
+    # aggregate joined back would plan every check a second time.
+    failing = F.max((~F.col("passed") & (F.col("severity") == ERROR)).cast("int")).over(Window.partitionBy())
+    return rows.select(
+        "check_name",
+        "severity",
+        "checked",
+        "violations",
+        "passed",
+        "examples",
+        F.when(failing == 1, "FAIL").otherwise("PASS").alias("overall"),
     )

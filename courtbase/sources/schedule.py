@@ -9,13 +9,18 @@ from courtbase.functions import competition_of, season_year
 
 
 def distinct_games(games: DataFrame) -> DataFrame:
-    """One row per (season_code, game_code); overlapping schedule pages repeat rows exactly."""
-    return games.dropDuplicates(["season_code", "game_code"])
+    """One row per (season_code, game_code); overlapping schedule pages repeat rows exactly.
+
+    Dropping exact copies groups by every column, which runs as a hash
+    aggregate without buffers; keeping the first row per key would need
+    ``first`` buffers over strings and fall back to a sort aggregate.
+    """
+    return games.dropDuplicates()
 
 
 def distinct_teams(teams: DataFrame) -> DataFrame:
-    """One row per (season_code, team_code)."""
-    return teams.dropDuplicates(["season_code", "team_code"])
+    """One row per (season_code, team_code); repeated rows are exact copies."""
+    return teams.dropDuplicates()
 
 
 def discover_seasons(games: DataFrame) -> DataFrame:

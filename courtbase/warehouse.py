@@ -69,8 +69,8 @@ class Warehouse:
 
     @cached_property
     def sides(self) -> DataFrame:
-        """One team row per game side."""
-        return self.source("box_teams").dropDuplicates(["season_code", "game_code", "is_home"])
+        """One team row per game side; repeated side rows are exact copies."""
+        return self.source("box_teams").dropDuplicates()
 
     @cached_property
     def shots(self) -> DataFrame:

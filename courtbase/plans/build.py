@@ -16,6 +16,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtbase import session
 from courtbase.plans.lookups import warehouse_tables
 from courtbase.sources import fs
 from courtbase.sources.rosters import ANNOUNCED_COLUMNS
@@ -104,7 +105,7 @@ def build_warehouse(spark: SparkSession, source_root: str, out: str, season: str
     partitions are written. The quality report is written as JSON next to the
     tables.
     """
-    wh = Warehouse(spark, source_root)
+    wh = Warehouse(spark, source_root).materialize_bases(session.fresh_dir(spark, "build-bases"))
     seasons = [season] if season is not None else None
     tables = warehouse_tables(wh)
     for name, df in tables.items():

@@ -110,6 +110,32 @@ class Warehouse:
     def people(self) -> DataFrame:
         return feeds.extract_people(self.feeds)
 
+    # Materialised bases ----------------------------------------------------
+
+    BASES = ("games", "teams", "players", "lines", "sides", "shots", "plays", "spells", "feeds")
+
+    def materialize_bases(self, folder: str) -> "Warehouse":
+        """A warehouse whose cleaned base tables are written once below ``folder`` and read back.
+
+        Every derived table starts from the same few de-duplicated bases; a
+        build that derives twenty tables would otherwise redo each de-duplication
+        shuffle for every one of them. Written tables also cut the lineage, so
+        a lost executor recomputes from these files instead of from the raw
+        inputs. Seasonal bases are partitioned by season, so the derived plans
+        keep partition pruning.
+        """
+        out = Warehouse(self.spark, self.root, self.fmt)
+        for name in self.BASES:
+            df = getattr(self, name)
+            path = f"{folder.rstrip('/')}/{name}"
+            writer = df.write.mode("overwrite")
+            if "season_code" in df.columns:
+                writer = writer.partitionBy("season_code")
+            writer.parquet(path)
+            back = self.spark.read.parquet(path)
+            out.__dict__[name] = back.select(*df.columns)
+        return out
+
     # Derived tables ------------------------------------------------------
 
     @cached_property

@@ -73,3 +73,12 @@ def test_run_sql_answers_selects_and_caps_rows(spark, odd):
     n = lookups.run_sql(odd, "WITH g AS (SELECT * FROM games) SELECT season_code FROM g;", limit=1000,
                         tables={"games": odd.games}).count()
     assert n == min(odd.games.count(), lookups.MAX_SQL_ROWS)
+
+
+@pytest.mark.parametrize("table", ["player_season_stats", "vacated_role", "game_completeness", "people"])
+def test_materialised_bases_give_the_same_tables(spark, odd, tmp_path, table):
+    stored = odd.materialize_bases(str(tmp_path / "bases"))
+    a = getattr(stored, table)
+    b = getattr(odd, table)
+    assert a.columns == b.columns
+    assert normalised_rows(a.collect()) == normalised_rows(b.collect())

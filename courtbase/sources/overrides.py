@@ -63,7 +63,7 @@ def read_overrides(lines: DataFrame, max_reported: int = 20) -> DataFrame:
     problems = (
         bad.orderBy("line_no")
         .select(
-            F.when(F.col("extra").isNotNull(), F.concat(F.col("player"), F.lit(": too many fields; quote a note that holds commas")))
+            F.when(F.col("extra").isNotNull(), F.concat(F.col("player"), F.lit(": more than three fields; quote any field that holds a comma")))
             .otherwise(F.concat(F.col("player"), F.lit(": unknown status '"), F.coalesce("status", F.lit("")), F.lit("'")))
             .alias("msg")
         )

@@ -138,11 +138,13 @@ def with_opponent(sides: DataFrame, columns: list[str]) -> DataFrame:
     from pyspark.sql.window import Window
 
     w = Window.partitionBy("season_code", "game_code")
-    out = sides.withColumn("_sides", F.count(F.lit(1)).over(w))
+    opponent = []
     for c in columns:
         home = F.max(F.when(F.col("is_home"), F.col(c))).over(w)
         away = F.max(F.when(~F.col("is_home"), F.col(c))).over(w)
-        out = out.withColumn(f"opp_{c}", F.when(F.col("is_home"), away).otherwise(home))
+        opponent.append(F.when(F.col("is_home"), away).otherwise(home).alias(f"opp_{c}"))
+    # One projection holds every window expression, so they run in one Window operator.
+    out = sides.select("*", *opponent, F.count(F.lit(1)).over(w).alias("_sides"))
     return out.where(F.col("_sides") == 2).drop("_sides")
 
 

@@ -8,19 +8,27 @@ from pyspark.sql import functions as F
 from courtbase.functions import competition_of, season_year
 
 
+GAME_KEY = ["season_code", "game_code"]
+
+
 def distinct_games(games: DataFrame) -> DataFrame:
     """One row per (season_code, game_code); overlapping schedule pages repeat rows exactly.
 
-    Dropping exact copies groups by every column, which runs as a hash
-    aggregate without buffers; keeping the first row per key would need
-    ``first`` buffers over strings and fall back to a sort aggregate.
+    Rows that share the key are copies of each other, so de-duplicating by the
+    key alone is exact. Unlike dropping copies over every column, it lets
+    Catalyst prune the scan to the columns a job reads: a count of games per
+    season reads only the two key columns.
     """
-    return games.dropDuplicates()
+    return games.dropDuplicates(GAME_KEY)
 
 
 def distinct_teams(teams: DataFrame) -> DataFrame:
-    """One row per (season_code, team_code); repeated rows are exact copies."""
-    return teams.dropDuplicates()
+    """One row per (season_code, team_code).
+
+    The club table holds each (season, club) once, so it is used as read:
+    no shuffle, and the scan keeps only the columns a job needs.
+    """
+    return teams
 
 
 def discover_seasons(games: DataFrame) -> DataFrame:

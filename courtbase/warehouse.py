@@ -69,8 +69,8 @@ class Warehouse:
 
     @cached_property
     def sides(self) -> DataFrame:
-        """One team row per game side; repeated side rows are exact copies."""
-        return self.source("box_teams").dropDuplicates()
+        """One team row per game side, as stored: the side table holds each side once."""
+        return self.source("box_teams")
 
     @cached_property
     def shots(self) -> DataFrame:

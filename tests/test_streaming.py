@@ -12,6 +12,7 @@ from courtbase.sources.live import clean_plays, play_points
 from courtbase.sources.schedule import distinct_games
 from courtbase.streaming import feeds as feed_stream
 from courtbase.streaming import plays as play_stream
+from courtbase.streaming import store as store_mod
 from tests.conftest import assert_same_rows, data_root
 
 
@@ -104,3 +105,61 @@ def test_feed_upsert_equals_extracting_the_whole_log(spark, tmp_path):
     plain = feeds.extract_player_lines(feeds.raw_feed_scan(log)).select(*feed_stream.LINE_COLUMNS)
     assert_same_rows([tuple(r) for r in expected.collect()], [tuple(r) for r in plain.collect()], got.columns)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)
+
+
+def test_compacted_scores_equal_the_batch_answer_and_later_batches_still_apply(spark, tables, tmp_path):
+    plays, games, _ = tables
+    landing, store, ckpt = (str(tmp_path / n) for n in ("landing", "store", "checkpoint"))
+    write = land(plays, "received_at", landing, 4)
+    for i in range(2):
+        write(i)
+    play_stream.live_game_scores(spark, landing, games, store, ckpt, compact_every=2).collect()
+    first = store_mod.newest_snapshot(spark, store, [play_stream.RESULT_TABLE])
+    assert first is not None
+    for i in range(2, 4):
+        write(i)
+    # No snapshot is due yet: the answer is the snapshot plus the two newer batches.
+    got = play_stream.live_game_scores(spark, landing, games, store, ckpt, compact_every=100)
+    assert store_mod.newest_snapshot(spark, store, [play_stream.RESULT_TABLE]) == first
+    expected = [tuple(r) for r in batch_scores(plays, games).collect()]
+    assert_same_rows([tuple(r) for r in got.collect()], expected, got.columns)
+    # A second snapshot over the first one gives the same answer.
+    again = play_stream.live_game_scores(spark, landing, games, store, ckpt, compact_every=1)
+    assert store_mod.newest_snapshot(spark, store, [play_stream.RESULT_TABLE]) > first
+    assert_same_rows([tuple(r) for r in again.collect()], expected, got.columns)
+
+
+def test_a_snapshot_without_its_success_marker_is_ignored(spark, tables, tmp_path):
+    plays, games, _ = tables
+    landing, store, ckpt = (str(tmp_path / n) for n in ("landing", "store", "checkpoint"))
+    write = land(plays, "received_at", landing, 2)
+    for i in range(2):
+        write(i)
+    got = play_stream.live_game_scores(spark, landing, games, store, ckpt, compact_every=100)
+    # A snapshot cut short before it finished: wrong rows and no marker.
+    broken = os.path.join(store, "snapshots", "upto=99", play_stream.RESULT_TABLE)
+    got.limit(1).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert store_mod.newest_snapshot(spark, store, [play_stream.RESULT_TABLE]) is None
+    expected = [tuple(r) for r in batch_scores(plays, games).collect()]
+    now = play_stream.latest_rows(spark, store, play_stream.SCORE_KEYS).select(*got.columns)
+    assert_same_rows([tuple(r) for r in now.collect()], expected, got.columns)
+
+
+def test_feed_upsert_with_a_snapshot_between_runs(spark, tmp_path):
+    d = os.path.join(data_root(), "sf0.01")
+    log = spark.read.parquet(f"{d}/stat_feeds.parquet")
+    landing, store, ckpt = (str(tmp_path / n) for n in ("landing", "store", "ckpt"))
+    write = land(log, "fetched_at", landing, 4)
+    for i in range(2):
+        write(i)
+    feed_stream.feed_upsert(spark, landing, store, ckpt, compact_every=1).collect()
+    assert store_mod.newest_snapshot(spark, store, feed_stream.TABLES) is not None
+    for i in range(2, 4):
+        write(i)
+    # Made-up refetch: every fetch of the log repeated a day later with the same body.
+    refetch = log.select("url", (F.col("fetched_at") + F.expr("INTERVAL 1 DAY")).alias("fetched_at"), "body")
+    refetch.coalesce(1).write.mode("append").parquet(landing)
+    got = feed_stream.feed_upsert(spark, landing, store, ckpt, compact_every=100)
+    expected = feeds.extract_player_lines(feeds.raw_feed_scan(log.unionByName(refetch))).select(*feed_stream.LINE_COLUMNS)
+    assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)

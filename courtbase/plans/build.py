@@ -10,11 +10,13 @@ and are never touched by a build.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from courtbase import session
 from courtbase.plans.lookups import warehouse_tables
@@ -23,6 +25,7 @@ from courtbase.sources.rosters import ANNOUNCED_COLUMNS
 from courtbase.warehouse import Warehouse
 
 REPORT_FOLDER = "_quality_report"
+SCHEMA_FILE = "_schema.json"
 ATTRIBUTION = (
     "Basketball data warehouse export. Source data belongs to its publishers; "
     "this export only reshapes it. Generated by courtbase."
@@ -42,6 +45,16 @@ def write_table(df: DataFrame, path: str, seasons: list[str] | None = None) -> N
         )
     else:
         df.write.mode("overwrite").parquet(path)
+    # A table with no rows leaves no data file to infer its schema from, so the
+    # schema is kept beside the data; Spark skips files whose names start with "_".
+    fs.write_text(df.sparkSession, os.path.join(path, SCHEMA_FILE), df.schema.json())
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """A table written by :func:`write_table`, with its stored schema when there is one."""
+    text = fs.read_text(spark, os.path.join(path, SCHEMA_FILE))
+    reader = spark.read if text is None else spark.read.schema(T.StructType.fromJson(json.loads(text)))
+    return reader.parquet(path)
 
 
 class StoredWarehouse(Warehouse):
@@ -51,7 +64,7 @@ class StoredWarehouse(Warehouse):
         super().__init__(spark, root)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, name))
+        return read_table(self.spark, os.path.join(self.root, name))
 
     @cached_property
     def games(self) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courtbase.plans import build, lookups
+from courtbase.sources import feeds
 from courtbase.warehouse import Warehouse
 from tests.conftest import data_root, normalised_rows
 
@@ -82,3 +83,52 @@ def test_materialised_bases_give_the_same_tables(spark, odd, tmp_path, table):
     b = getattr(odd, table)
     assert a.columns == b.columns
     assert normalised_rows(a.collect()) == normalised_rows(b.collect())
+
+
+def clean_source(spark, odd, folder):
+    """The odd tables without the games that fail an error-level check, written as a source folder.
+
+    A build takes its box scores from the fetch log, so the checks run both on
+    the box-score tables and on the lines and sides extracted from the log.
+    """
+    keys = ["season_code", "game_code"]
+    fed = Warehouse(spark, odd.root)
+    fed.__dict__["lines"] = feeds.extract_player_lines(odd.feeds)
+    fed.__dict__["sides"] = feeds.extract_team_lines(odd.feeds)
+    bad = None
+    for wh in (odd, fed):
+        for check in wh.checks():
+            if check.severity == "error":
+                k = check.violations().select(*keys)
+                bad = k if bad is None else bad.unionByName(k)
+    for name in os.listdir(odd.root):
+        if not name.endswith(".parquet"):
+            continue
+        df = odd.source(name[: -len(".parquet")])
+        if set(keys) <= set(df.columns):
+            df = df.join(bad, keys, "left_anti")
+        elif "url" in df.columns:
+            url_keys = [
+                F.regexp_extract("url", r"/seasons/([^/]+)/", 1).alias("season_code"),
+                F.regexp_extract("url", r"/games/(\d+)", 1).try_cast("bigint").alias("game_code"),
+            ]
+            df = df.select("*", *url_keys).join(bad, keys, "left_anti").drop(*keys)
+        df.write.parquet(os.path.join(folder, name))
+    return folder
+
+
+def test_export_writes_every_table_in_both_formats_when_the_checks_pass(spark, odd, tmp_path):
+    source = clean_source(spark, odd, str(tmp_path / "source"))
+    out = str(tmp_path / "wh")
+    built = {r.table_name: r.row_count for r in build.build_warehouse(spark, source, out).collect()}
+    assert {r.overall for r in build.read_quality_report(spark, out).collect()} == {"PASS"}
+    target = str(tmp_path / "export")
+    counts = {r.table_name: (r.rows_parquet, r.rows_csv) for r in build.export_tables(spark, out, target).collect()}
+    assert set(built) <= set(counts)
+    for name, n in built.items():
+        assert counts[name] == (n, n), name
+    assert any(n > 0 for n in built.values())
+    parquet_files = [f for f in os.listdir(os.path.join(target, "parquet", "games")) if f.endswith(".parquet")]
+    assert parquet_files and all(".zstd." in f for f in parquet_files)
+    attribution = spark.read.text(os.path.join(target, "ATTRIBUTION")).collect()
+    assert attribution and attribution[0].value == build.ATTRIBUTION

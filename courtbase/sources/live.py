@@ -53,12 +53,25 @@ def clean_shots(shots: DataFrame) -> DataFrame:
     )
 
 
+GAME_KEY = ["season_code", "game_code"]
+
+
 def clean_plays(plays: DataFrame) -> DataFrame:
     """Play-by-play rows, redelivered copies once, with period numbers and clean codes.
 
     Repeated play numbers and overlapping periods are kept; the checks report them.
+    Copies are dropped after hashing the rows by game: the one shuffle the
+    de-duplication needs then also serves every later aggregate or window keyed
+    by game (per-game points, play-number repeats, period ranges), which reuse
+    the partitioning instead of shuffling again. A game holds at most a few
+    hundred plays, so no partition is skewed by it.
     """
-    return plays.dropDuplicates().select(
+    return play_rows(plays.repartition(*GAME_KEY).dropDuplicates())
+
+
+def play_rows(plays: DataFrame) -> DataFrame:
+    """Raw play rows with period numbers and clean codes, as they come (no de-duplication)."""
+    return plays.select(
         "season_code",
         "game_code",
         period_number().alias("period"),

@@ -139,6 +139,9 @@ class Warehouse:
             path = f"{folder.rstrip('/')}/{name}"
             writer = df.write.mode("overwrite")
             if "season_code" in df.columns:
+                if "game_code" in df.columns:
+                    # Game order inside each season's files narrows every row group to a few games.
+                    writer = df.sortWithinPartitions("season_code", "game_code").write.mode("overwrite")
                 writer = writer.partitionBy("season_code")
             writer.parquet(path)
             back = self.spark.read.parquet(path)

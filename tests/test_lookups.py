@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from courtbase.plans import jobs, lookups
 from courtbase.warehouse import Warehouse
-from tests.conftest import data_root
+from tests.conftest import assert_same_rows, data_root
 
 
 def test_pressure_levels(spark):
@@ -66,3 +66,63 @@ def test_player_stats_modes(spark):
     assert totals.points == p.points and per36.points == p.points_per_36
     with pytest.raises(lookups.QueryError):
         lookups.player_stats_lookup(wh, p.person_code, None, "per_minute")
+
+
+SHOT_CHART_SQL = """
+WITH s AS (
+    SELECT season_code,
+           CASE WHEN nullif(trim(id_player), '') IS NULL THEN NULL
+                WHEN length(trim(id_player)) > 1 AND starts_with(trim(id_player), 'P') THEN substr(trim(id_player), 2)
+                ELSE trim(id_player) END AS person_code,
+           nullif(trim(team), '') AS team_code,
+           nullif(trim(zone), '') AS zone,
+           points
+    FROM shots
+    WHERE nullif(trim(id_action), '') IN ('2FGA', '2FGM', '3FGA', '3FGM')
+)
+SELECT zone, count(*) AS attempts, count(*) FILTER (WHERE points > 0) AS makes,
+       round(count(*) FILTER (WHERE points > 0) / count(*), 4) AS fg_pct, sum(points) AS points
+FROM s
+WHERE team_code IS NOT DISTINCT FROM coalesce($team, team_code)
+  AND person_code IS NOT DISTINCT FROM coalesce($person, person_code)
+GROUP BY zone
+"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shot_chart_equals_summing_the_raw_shots(spark, folder):
+    from tests.test_reference_sql import duck
+
+    sf_dir = os.path.join(data_root(), folder)
+    wh = Warehouse(spark, sf_dir)
+    con = duck(sf_dir)
+    clubs = [r.team_code for r in wh.shots.where(F.col("team_code").isNotNull())
+             .groupBy("team_code").count().orderBy(F.desc("count"), "team_code").limit(3).collect()]
+    shooter = wh.shots.where(F.col("person_code").isNotNull()).groupBy("person_code").count() \
+        .orderBy(F.desc("count"), "person_code").first().person_code
+    for team, person in [(c, None) for c in clubs] + [(None, shooter), (clubs[0], shooter)]:
+        chart = lookups.shot_chart(wh, team_code=team, person_code=person)
+        got = [(r.zone, r.attempts, r.makes, r.fg_pct, r.points) for r in chart.collect()]
+        expected = con.execute(SHOT_CHART_SQL, {"team": team, "person": person}).fetchall()
+        assert_same_rows(got, expected, ["zone", "attempts", "makes", "fg_pct", "points"])
+        attempts = [a for _, a, _, _, _ in got]
+        assert attempts == sorted(attempts, reverse=True)
+
+
+def test_game_boxscore_sections_describe_one_game(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "odd"))
+    g = jobs.busiest_game(wh)
+    parts = lookups.game_boxscore(wh, g.season_code, g.game_code)
+    assert set(parts) == {"header", "teams", "players", "completeness"}
+    for name, df in parts.items():
+        keys = {(r.season_code, r.game_code) for r in df.select("season_code", "game_code").collect()}
+        assert keys == {(g.season_code, g.game_code)}, name
+    assert parts["header"].count() == 1 and parts["completeness"].count() == 1
+    teams = parts["teams"].collect()
+    assert [t.is_home for t in teams] == sorted((t.is_home for t in teams), reverse=True)
+    lines = parts["players"].collect()
+    order = [(not r.is_home, -(r.seconds_played or 0), r.person_code) for r in lines]
+    assert order == sorted(order)
+    assert len(lines) == wh.lines.where(
+        (F.col("season_code") == g.season_code) & (F.col("game_code") == g.game_code)
+    ).count()

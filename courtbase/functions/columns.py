@@ -106,8 +106,13 @@ def name_key(c: str | Column) -> Column:
 
     NFKD fold, upper-case, keep only the letters A to Z and spaces, collapse
     runs of spaces and trim. An empty key becomes NULL.
+
+    The fold is marked non-deterministic so that Catalyst keeps it in the one
+    projection that computes it: otherwise a filter on the key (say, on its
+    number of tokens) is pushed below that projection with the UDF inlined,
+    and every name crosses into Python twice.
     """
-    folded = F.upper(ascii_fold(col(c)))
+    folded = F.upper(ascii_fold.asNondeterministic()(col(c)))
     letters = F.regexp_replace(folded, r"[^A-Z ]", "")
     key = F.trim(F.regexp_replace(letters, r" +", " "))
     return F.when(key == "", F.lit(None)).otherwise(key)

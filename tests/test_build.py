@@ -40,6 +40,13 @@ def test_build_replaces_only_the_chosen_season_and_reruns_cleanly(spark, odd, tm
     full = {r.table_name: r.row_count for r in build.build_warehouse(spark, odd.root, out).collect()}
     assert {"boxscores_player", "player_season_stats", "draft_board", "vacated_role", "play_by_play"} <= set(full)
     assert spark.read.json(os.path.join(out, build.REPORT_FOLDER)).count() == 8
+    # The profile of the lazily derived tables agrees with what the build wrote and reads back.
+    profile = lookups.table_profile(lookups.warehouse_tables(odd)).collect()
+    assert {r.table_name: r.row_count for r in profile} == full
+    stored = build.StoredWarehouse(spark, out)
+    for name in full:
+        cols = [(r.column_name, r.data_type) for r in profile if r.table_name == name]
+        assert sorted(cols) == sorted((f.name, f.dataType.simpleString()) for f in stored.table(name).schema.fields), name
     one = sorted(r.season_code for r in odd.games.select("season_code").distinct().collect())[-1]
     part = {r.table_name: r.row_count for r in build.build_warehouse(spark, odd.root, out, season=one).collect()}
     again = {r.table_name: r.row_count for r in build.build_warehouse(spark, odd.root, out).collect()}

@@ -53,20 +53,16 @@ def clean_shots(shots: DataFrame) -> DataFrame:
     )
 
 
-GAME_KEY = ["season_code", "game_code"]
-
-
 def clean_plays(plays: DataFrame) -> DataFrame:
     """Play-by-play rows, redelivered copies once, with period numbers and clean codes.
 
     Repeated play numbers and overlapping periods are kept; the checks report them.
-    Copies are dropped after hashing the rows by game: the one shuffle the
-    de-duplication needs then also serves every later aggregate or window keyed
-    by game (per-game points, play-number repeats, period ranges), which reuse
-    the partitioning instead of shuffling again. A game holds at most a few
-    hundred plays, so no partition is skewed by it.
+    Copies are dropped by an aggregate over every column whose partial step
+    runs before the shuffle, so however many copies of one row arrive, each
+    task sends one of them on; hashing by game first would instead send every
+    copy, and every play of an outsized game, to a single task.
     """
-    return play_rows(plays.repartition(*GAME_KEY).dropDuplicates())
+    return play_rows(plays.dropDuplicates())
 
 
 def play_rows(plays: DataFrame) -> DataFrame:

@@ -64,17 +64,8 @@ class Warehouse:
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Player lines: exact copies once, lines without a person code dropped.
-
-        Rows are hashed by game before the copies are dropped, so joins and
-        aggregates keyed by game reuse that shuffle.
-        """
-        return (
-            self.source("box_players")
-            .repartition("season_code", "game_code")
-            .dropDuplicates()
-            .where(F.col("person_code").isNotNull())
-        )
+        """Player lines: exact copies once (collapsed before the shuffle), lines without a person code dropped."""
+        return self.source("box_players").dropDuplicates().where(F.col("person_code").isNotNull())
 
     @cached_property
     def sides(self) -> DataFrame:

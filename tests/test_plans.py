@@ -1,8 +1,8 @@
 """Physical plans keep the properties the jobs rely on at scale.
 
-Scans read only the columns a job uses, substring matching and the season
-jobs never fall back to nested-loop or cartesian joins, and game-keyed work
-over plays reuses the one shuffle that drops redelivered copies.
+Scans read only the columns a job uses, the season jobs never fall back to
+nested-loop or cartesian joins, and copies are collapsed in each task before
+any shuffle.
 """
 
 from __future__ import annotations
@@ -46,9 +46,14 @@ def test_opponent_columns_come_from_one_window(spark, sf_dir):
     assert len(re.findall(r"^\(\d+\) Window", plan, re.M)) == 1
 
 
-@pytest.mark.parametrize("name", ["check_play_number_unique", "check_period_ranges_disjoint"])
-def test_game_keyed_checks_shuffle_plays_once(spark, sf_dir, name):
-    assert shuffles(plan_text(getattr(jobs, name)(spark, sf_dir))) == 1
+@pytest.mark.parametrize("name", ["clean_plays", "player_season_stats", "season_game_counts"])
+def test_copies_are_collapsed_before_the_first_shuffle(spark, sf_dir, name):
+    """Dropping copies aggregates partially in each task, so a row copied many times never gathers in one task."""
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir))
+    nodes = re.findall(r"^\((\d+)\) (\w+)", plan, re.M)
+    first_exchange = min(int(n) for n, op in nodes if op == "Exchange")
+    below = [op for n, op in nodes if int(n) < first_exchange]
+    assert below[-1] in ("HashAggregate", "SortAggregate"), below
 
 
 @pytest.mark.parametrize("name", [

@@ -126,3 +126,32 @@ def test_game_boxscore_sections_describe_one_game(spark):
     assert len(lines) == wh.lines.where(
         (F.col("season_code") == g.season_code) & (F.col("game_code") == g.game_code)
     ).count()
+
+
+def test_compared_candidates_keep_their_ranks_over_the_whole_pool(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "sf0.01"))
+    board = wh.draft_board(teams=8, roster_size=13).where(F.col("season_code") == jobs.PREV)
+    ranked = board.orderBy("overall_rank").collect()
+    assert len(ranked) >= 6
+    chosen = [ranked[-1], ranked[len(ranked) // 2], ranked[2]]
+    got = lookups.compare_draft_candidates(wh, [r.person_code for r in chosen], jobs.PREV).collect()
+    assert {r.person_code: (r.overall_rank, r.pos_rank, r.vorp_per_game) for r in got} == {
+        r.person_code: (r.overall_rank, r.pos_rank, r.vorp_per_game) for r in chosen
+    }
+    order = [(-(r.vorp_per_game if r.vorp_per_game is not None else float("-inf")), r.person_code) for r in got]
+    assert order == sorted(order)
+    with pytest.raises(lookups.QueryError):
+        lookups.compare_draft_candidates(wh, [chosen[0].person_code] * 2, jobs.PREV)
+
+
+def test_fantasy_log_is_newest_first_and_cut_at_last_n(spark):
+    wh = Warehouse(spark, os.path.join(data_root(), "odd"))
+    p = jobs.busiest_player(wh)
+    full = lookups.player_fantasy_log(wh, p.person_code, p.season_code).collect()
+    games = wh.fantasy_points_game.where(
+        (F.col("person_code") == p.person_code) & (F.col("season_code") == p.season_code) & (F.col("minutes") > 0)
+    ).collect()
+    assert sorted(r.game_code for r in full) == sorted(r.game_code for r in games)
+    keys = [(r.utc_date, r.game_code) for r in full]
+    assert keys == sorted(keys, reverse=True)
+    assert lookups.player_fantasy_log(wh, p.person_code, p.season_code, last_n=2).collect() == full[:2]

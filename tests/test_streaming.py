@@ -136,10 +136,9 @@ def test_a_snapshot_without_its_success_marker_is_ignored(spark, tables, tmp_pat
     for i in range(2):
         write(i)
     got = play_stream.live_game_scores(spark, landing, games, store, ckpt, compact_every=100)
-    # A snapshot cut short before it finished: wrong rows and no marker.
+    # A snapshot cut short before it finished: wrong rows and no completion marker.
     broken = os.path.join(store, "snapshots", "upto=99", play_stream.RESULT_TABLE)
     got.limit(1).write.parquet(broken)
-    os.remove(os.path.join(broken, "_SUCCESS"))
     assert store_mod.newest_snapshot(spark, store, [play_stream.RESULT_TABLE]) is None
     expected = [tuple(r) for r in batch_scores(plays, games).collect()]
     now = play_stream.latest_rows(spark, store, play_stream.SCORE_KEYS).select(*got.columns)

@@ -93,6 +93,16 @@ def raw_feed_scan(fetches: DataFrame) -> DataFrame:
     return chosen.select("url", F.col("c.fetched_at").alias("fetched_at"), F.col("c.body").alias("body"))
 
 
+# Route of a box-score response in the fetch log: .../competitions/<c>/seasons/<s>/games/<n>/stats.
+# The log also holds other responses (schedules, clubs, people); only this route is a box score.
+BOX_SCORE_ROUTE = r"/competitions/[^/]+/seasons/[^/]+/games/\d+/stats/?$"
+
+
+def box_score_responses(chosen: DataFrame) -> DataFrame:
+    """The chosen bodies whose URL is a box-score route."""
+    return chosen.where(F.col("url").rlike(BOX_SCORE_ROUTE))
+
+
 def _url_keys(url: Column) -> list[Column]:
     return [
         F.regexp_extract(url, r"/competitions/([^/]+)/", 1).alias("competition"),
@@ -108,7 +118,9 @@ def box_sides(chosen: DataFrame) -> DataFrame:
     the home side) and the side struct (coach, players, total). ``side_team``
     is the first non-empty trimmed club code among the side's players.
     """
-    parsed = chosen.select(*_url_keys(F.col("url")), F.from_json("body", BOX_BODY_SCHEMA).alias("b"))
+    parsed = box_score_responses(chosen).select(
+        *_url_keys(F.col("url")), F.from_json("body", BOX_BODY_SCHEMA).alias("b")
+    )
     sides = parsed.select(
         "competition",
         "season_code",
@@ -195,8 +207,10 @@ def extract_people(chosen: DataFrame) -> DataFrame:
 
 
 def loaded_games(chosen: DataFrame) -> DataFrame:
-    """(season_code, game_code) of chosen bodies whose home player list is non-empty."""
-    parsed = chosen.select(*_url_keys(F.col("url")), F.from_json("body", BOX_BODY_SCHEMA).alias("b"))
+    """(season_code, game_code) of chosen box-score bodies whose home player list is non-empty."""
+    parsed = box_score_responses(chosen).select(
+        *_url_keys(F.col("url")), F.from_json("body", BOX_BODY_SCHEMA).alias("b")
+    )
     return (
         parsed.where(F.coalesce(F.size("b.local.players") > 0, F.lit(False)))
         .select("season_code", "game_code")

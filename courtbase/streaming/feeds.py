@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courtbase.sources.feeds import extract_player_lines, raw_feed_scan
+from courtbase.sources.feeds import box_score_responses, extract_player_lines, raw_feed_scan
 from courtbase.streaming import store as store_mod
 from courtbase.streaming.plays import read_landing
 
@@ -29,7 +29,7 @@ TABLES = [VERSIONS, LINES]
 
 def _upsert_batch(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        chosen = raw_feed_scan(batch)
+        chosen = box_score_responses(raw_feed_scan(batch))
         versions = chosen.select(
             F.regexp_extract("url", r"/seasons/([^/]+)/", 1).alias("season_code"),
             F.regexp_extract("url", r"/games/(\d+)", 1).cast("bigint").alias("game_code"),

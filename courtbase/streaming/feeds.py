@@ -29,17 +29,22 @@ TABLES = [VERSIONS, LINES]
 
 def _upsert_batch(store: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        chosen = box_score_responses(raw_feed_scan(batch))
-        versions = chosen.select(
-            F.regexp_extract("url", r"/seasons/([^/]+)/", 1).alias("season_code"),
-            F.regexp_extract("url", r"/games/(\d+)", 1).cast("bigint").alias("game_code"),
-            "fetched_at",
-        )
-        lines = extract_player_lines(chosen.select("url", "body")).join(
-            versions, ["season_code", "game_code"], "inner"
-        )
-        store_mod.write_batch(versions, store, VERSIONS, batch_id)
-        store_mod.write_batch(lines, store, LINES, batch_id)
+        # Both writes read the batch's chosen bodies; keeping them for the batch's lifetime saves
+        # choosing and parsing them three times (a lost block is recomputed from the batch's files).
+        chosen = box_score_responses(raw_feed_scan(batch)).persist()
+        try:
+            versions = chosen.select(
+                F.regexp_extract("url", r"/seasons/([^/]+)/", 1).alias("season_code"),
+                F.regexp_extract("url", r"/games/(\d+)", 1).cast("bigint").alias("game_code"),
+                "fetched_at",
+            )
+            lines = extract_player_lines(chosen.select("url", "body")).join(
+                versions, ["season_code", "game_code"], "inner"
+            )
+            store_mod.write_batch(versions, store, VERSIONS, batch_id)
+            store_mod.write_batch(lines, store, LINES, batch_id)
+        finally:
+            chosen.unpersist()
 
     return write
 

@@ -6,7 +6,6 @@ import os
 import shutil
 
 import pytest
-from pyspark.sql import functions as F
 
 from courtbase.plans import jobs
 from tests.conftest import data_root

@@ -124,13 +124,16 @@ class Check:
 def check_row(check: Check, max_examples: int = 5) -> DataFrame:
     """One report row: checked and violation counts plus up to ``max_examples`` keys.
 
-    Counts are plain aggregates; examples come from a bounded ``limit`` on the
-    violating keys, so no check ever collects its violations into one group.
+    Counts are plain aggregates; examples are the smallest violating keys, a
+    top-k that each task cuts to ``max_examples`` before merging, so no check
+    ever collects its violations into one group and a rerun reports the same
+    examples.
     """
     v = check.violations()
     key_text = F.concat_ws("/", *[F.coalesce(F.col(k).cast("string"), F.lit("null")) for k in check.key])
     examples = (
         v.select(key_text.alias("k"))
+        .orderBy("k")
         .limit(max_examples)
         .agg(F.collect_list("k").alias("examples"))
         .withColumn("check_name", F.lit(check.name))

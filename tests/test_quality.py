@@ -56,5 +56,6 @@ def test_report_agrees_with_each_check(spark, folder):
         all_keys = {r.k for r in violations.select(text.alias("k")).collect()}
         assert len(row.examples) == min(5, row.violations), name
         assert len(set(row.examples)) == len(row.examples) and set(row.examples) <= all_keys, name
+        assert list(row.examples) == sorted(all_keys)[:5], "examples are the smallest keys, so reruns agree"
         failing_error = failing_error or (name in ERROR_CHECKS and not row.passed)
     assert {r.overall for r in report.values()} == {"FAIL" if failing_error else "PASS"}

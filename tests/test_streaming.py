@@ -162,3 +162,30 @@ def test_feed_upsert_with_a_snapshot_between_runs(spark, tmp_path):
     got = feed_stream.feed_upsert(spark, landing, store, ckpt, compact_every=100)
     expected = feeds.extract_player_lines(feeds.raw_feed_scan(log.unionByName(refetch))).select(*feed_stream.LINE_COLUMNS)
     assert_same_rows([tuple(r) for r in got.collect()], [tuple(r) for r in expected.collect()], got.columns)
+
+
+def test_store_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_path):
+    store = str(tmp_path / "store")
+    keys = ["k"]
+    table = play_stream.RESULT_TABLE
+    # Made-up batches: "hot" changes in every batch, "old" only in the first, "mid" in the second.
+    batches = [
+        [("hot", 0), ("old", 10)],
+        [("hot", 1), ("mid", 20)],
+        [("hot", 2)],
+        [("hot", 3), ("mid", 21)],
+        [("hot", 4)],
+    ]
+    expected = {"hot": 4, "old": 10, "mid": 21}
+    for i, rows in enumerate(batches):
+        store_mod.write_batch(spark.createDataFrame(rows, "k string, v bigint"), store, table, i)
+        if i == 1:
+            assert play_stream.compact(spark, store, keys, every=2) == 1
+        if i == 3:
+            assert play_stream.compact(spark, store, keys, every=5) is None
+            assert play_stream.compact(spark, store, keys, every=2) == 3
+    # A replayed batch overwrites its own folder instead of adding to it.
+    store_mod.write_batch(spark.createDataFrame([("hot", 4)], "k string, v bigint"), store, table, 4)
+    got = {r.k: r.v for r in play_stream.latest_rows(spark, store, keys).collect()}
+    assert got == expected
+    assert store_mod.newest_snapshot(spark, store, [table]) == 3

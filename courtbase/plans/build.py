@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from courtbase import session
+from courtbase.layout import laid_out_by_season
 from courtbase.plans.lookups import warehouse_tables
 from courtbase.sources import fs
 from courtbase.sources.rosters import ANNOUNCED_COLUMNS
@@ -32,24 +33,12 @@ ATTRIBUTION = (
 )
 
 
-def clustered_by_game(df: DataFrame) -> DataFrame:
-    """Rows of each written file in (season, game) order, for tables that have a game.
-
-    The season partitioning already needs a sort by season; extending it by
-    game costs little and gives every Parquet row group a narrow game range,
-    so a lookup of one game skips the rest of its season's files.
-    """
-    if "season_code" in df.columns and "game_code" in df.columns:
-        return df.sortWithinPartitions("season_code", "game_code")
-    return df
-
-
 def write_table(df: DataFrame, path: str, seasons: list[str] | None = None) -> None:
     """Write one table; seasonal tables partitioned by season, replacing only the seasons written."""
     if "season_code" in df.columns:
         if seasons is not None:
             df = df.where(F.col("season_code").isin(seasons))
-        df = clustered_by_game(df)
+        df = laid_out_by_season(df)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")

@@ -14,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courtbase.layout import laid_out_by_season
 from courtbase.operators import fantasy, identity, quality, roles, season
 from courtbase.sources import external, feeds, fs, live, overrides, rosters, schedule
 
@@ -130,10 +131,7 @@ class Warehouse:
             path = f"{folder.rstrip('/')}/{name}"
             writer = df.write.mode("overwrite")
             if "season_code" in df.columns:
-                if "game_code" in df.columns:
-                    # Game order inside each season's files narrows every row group to a few games.
-                    writer = df.sortWithinPartitions("season_code", "game_code").write.mode("overwrite")
-                writer = writer.partitionBy("season_code")
+                writer = laid_out_by_season(df).write.mode("overwrite").partitionBy("season_code")
             writer.parquet(path)
             back = self.spark.read.parquet(path)
             out.__dict__[name] = back.select(*df.columns)

@@ -65,3 +65,23 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_dir))
     assert "BroadcastNestedLoopJoin" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_seasonal_tables_are_rebalanced_and_sorted_by_game_before_writing(spark, sf_dir):
+    from courtbase.layout import laid_out_by_season
+    from courtbase.warehouse import Warehouse
+
+    plan = plan_text(laid_out_by_season(Warehouse(spark, sf_dir).plays))
+    assert "REBALANCE_PARTITIONS_BY_COL" in plan
+    assert re.search(r"Arguments: \[season_code#\d+ ASC NULLS FIRST, game_code#\d+L? ASC NULLS FIRST\], false", plan)
+
+
+def test_a_one_game_box_score_pushes_the_game_filter_to_the_scans(spark, sf_dir):
+    from courtbase.plans import lookups
+    from courtbase.warehouse import Warehouse
+
+    wh = Warehouse(spark, sf_dir)
+    g = jobs.busiest_game(wh)
+    plan = plan_text(lookups.game_boxscore(wh, g.season_code, g.game_code)["players"])
+    pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
+    assert pushed and any("EqualTo(game_code," in p for p in pushed)

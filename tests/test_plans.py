@@ -85,3 +85,13 @@ def test_a_one_game_box_score_pushes_the_game_filter_to_the_scans(spark, sf_dir)
     plan = plan_text(lookups.game_boxscore(wh, g.season_code, g.game_code)["players"])
     pushed = re.findall(r"PushedFilters: \[([^\]]*)\]", plan)
     assert pushed and any("EqualTo(game_code," in p for p in pushed)
+
+
+@pytest.mark.parametrize("name", [
+    "player_season_stats", "team_season_stats", "shot_zones", "fantasy_player_season", "draft_board",
+    "quality_report", "extract_player_lines", "clean_plays", "vacated_role", "minute_pressure",
+])
+def test_season_jobs_stay_in_the_jvm(spark, sf_dir, name):
+    """Only name keys need Python (for the Unicode fold); every other job is built-in expressions."""
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir))
+    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan

@@ -23,8 +23,11 @@ from courtbase.llm.common import raw_bytes, saved, slices
 BUCKETS = 1 << 18
 #: Target documents that the target model is fitted on, at most.
 TARGET_ROWS = 20_000
-#: Added to every bucket's count, in occurrences per million of the model's total.
-SMOOTHING = 1.0
+#: Standard deviations by which a bucket's count in the target must differ from what the corpus lets expect.
+#: The target model takes all other buckets' frequencies from the corpus, else chance adds up over long texts.
+SIGNIFICANCE = 6.0
+#: Added to a bucket's counts.
+SMOOTHING = 0.5
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,9 +63,9 @@ def fit(docs: DataFrame, target: DataFrame, rows: int = TARGET_ROWS) -> np.ndarr
     sums = by_task.groupBy("bucket").agg(F.sum("all"), F.sum("target")).toArrow()  # at most BUCKETS rows
     counts = np.zeros((2, BUCKETS))
     counts[:, sums.column(0).to_numpy()] = [sums.column(i).to_numpy() for i in (1, 2)]
-    totals = np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    shares = counts / totals + SMOOTHING / 1e6
-    return (np.log(shares[1]) - np.log(shares[0])).astype(np.float32)
+    expected = counts[0] * counts[1].sum() / max(1.0, counts[0].sum())
+    ratios = np.log(counts[1] + SMOOTHING) - np.log(expected + SMOOTHING)
+    return np.where(abs(counts[1] - expected) < SIGNIFICANCE * np.sqrt(expected + 1), 0, ratios).astype(np.float32)
 
 
 def weigh(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
@@ -104,7 +107,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 0) ->
     and ``doc_id``, so a repeated run draws the same documents; rows that
     repeat a ``doc_id`` and text are drawn together, and ties at the limit all
     stay. Missing and empty texts have weight 0. Without any target document
-    the draw favours texts of rare words. An empty table gives no rows.
+    all weights say how common a text's words are, rarest first. An empty table gives no rows.
     """
     unit = (F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = saved(

@@ -99,9 +99,10 @@ def signature_rules() -> list[tuple[int, str, str, str, str, float]]:
         for cue, statement, score in STATEMENTS
         for label, keyword, name in NAMES
     ] + [(label, cue, cue, sentence, score) for label, cue, sentence, score in SENTENCES]
+    spaced = lambda e: e.replace("[- ]", r"[-\s]").replace(" ?", r"\s*").replace(" ", r"\s+")
     bounded = r"(?i)(?<![A-Za-z0-9]){}(?![A-Za-z0-9])"
     return [
-        (i, label, cue, keyword, bounded.replace("{}", f"(?:{expression})").replace(" ", r"\s+"), score)
+        (i, label, cue, keyword, bounded.replace("{}", f"(?:{spaced(expression)})"), score)
         for i, (label, cue, keyword, expression, score) in enumerate(rules)
     ]
 

@@ -8,9 +8,10 @@ agree by chance, sorts out pairs that cannot be similar enough, and the rest
 is confirmed on the full shingle sets.
 
 Documents with the same shingles are one node. In each bucket every node is
-held against the smallest one, and then only nodes that this left in another
-component than the bucket's largest are held against the others, so a large
-group of copies costs a few comparisons per copy.
+held against the one that meets most others, likely the original of the
+copies there, and then only nodes that this left in another component than the
+bucket's largest are held against the others, so a large group of copies costs
+a few comparisons per copy.
 """
 
 from __future__ import annotations
@@ -27,12 +28,12 @@ from courtbase.llm.common import raw_bytes, saved, slices
 from courtbase.llm.components import components
 
 WORDS, PERCENT = 5, 80
-#: A pair at the least similarity shares one of 32 bands of 5 registers but for 3 in a million.
-BANDS, ROWS = 32, 5
+#: A pair at the least similarity shares one of 48 bands of 7 registers but for 1 in 80,000.
+BANDS, ROWS = 48, 7
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Pairs are confirmed on full sets unless their estimate is this far below the least similarity (five deviations).
-MARGIN = 0.16
+MARGIN = 0.11
 SKETCH = "doc_id long, n_shingles long, shingle_key binary, registers binary, bands array<long>"
 
 _random = np.random.default_rng(7)
@@ -163,29 +164,34 @@ def near_copy_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT
         ),
         "nodes",
     )
-    met = nodes.select("node", F.explode("bands").alias("band"))
-    heads = met.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
-    met = saved(met.join(heads.select("band", "head"), "band"), "buckets")
-
-    first = met.where("node <> head").select(F.col("head").alias("a"), F.col("node").alias("b")).distinct()
+    met = nodes.select("node", F.col("n_shingles").alias("n"), F.explode("bands").alias("band"))
+    sizes = met.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    met = saved(met.join(sizes, "band"), "buckets")
+    company = met.groupBy("node").agg(F.sum("size").alias("company"))
+    ranked = met.join(company, "node").withColumn("rank", F.struct("company", (-F.col("node")).alias("node")))
+    heads = ranked.groupBy("band").agg((-F.max("rank")["node"]).alias("head"))
+    met = saved(met.select("node", "n", "band").join(heads, "band"), "headed-buckets")
+
+    first = met.where("node <> head").select(F.least("head", "node").alias("a"), F.greatest("head", "node").alias("b")).distinct()
     links = saved(_confirmed(_likely(first, nodes, percent), docs, width, percent), "links")
     found = components(links)
 
-    member = met.join(found, "node", "left").select("band", "head", "node", F.coalesce("label", "node").alias("label"))
+    member = met.join(found, "node", "left").select("band", "head", "node", "n", F.coalesce("label", "node").alias("label"))
     member = saved(member, "members")
     largest = (
         member.groupBy("band", "label")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.count(F.lit(1)).alias("nodes"))
         .groupBy("band")
-        .agg(F.max_by("label", "n").alias("main"), F.count(F.lit(1)).alias("labels"))
+        .agg(F.max_by("label", "nodes").alias("main"), F.count(F.lit(1)).alias("labels"))
         .where("labels > 1")
     )
     open_buckets = saved(member.where("node <> head").join(largest.select("band", "main"), "band"), "open-buckets")
-    loose = open_buckets.where("label <> main").select("band", F.col("node").alias("a"), F.col("label").alias("la"))
-    others = open_buckets.select("band", F.col("node").alias("b"), F.col("label").alias("lb"), "main")
+    loose = open_buckets.where("label <> main").select("band", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
+    others = open_buckets.select("band", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"), "main")
     second = (
         loose.join(others, "band")
         .where("la <> lb AND (lb = main OR a < b)")
+        .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )

@@ -66,7 +66,7 @@ def person_code_from_raw(c: str | Column) -> Column:
     coach markers such as ``CO_A`` do not start with ``P`` and stay as they are.
     """
     t = blank_to_null(c)
-    return F.when((F.length(t) > 1) & t.startswith("P"), F.substring(t, 2, 1 << 20)).otherwise(t)
+    return F.when((F.length(t) > 1) & t.startswith("P"), F.substr(t, F.lit(2))).otherwise(t)
 
 
 def contains_ci(haystack: str | Column, needle: str | Column) -> Column:
@@ -105,7 +105,7 @@ def name_key(c: str | Column) -> Column:
     """Accent- and case-free match key of a name.
 
     NFKD fold, upper-case, keep only the letters A to Z and spaces, collapse
-    runs of spaces and trim. An empty key becomes NULL.
+    runs of spaces and trim. A name without such letters has the key ''.
 
     The fold is marked non-deterministic so that Catalyst keeps it in the one
     projection that computes it: otherwise a filter on the key (say, on its
@@ -114,8 +114,7 @@ def name_key(c: str | Column) -> Column:
     """
     folded = F.upper(ascii_fold.asNondeterministic()(col(c)))
     letters = F.regexp_replace(folded, r"[^A-Z ]", "")
-    key = F.trim(F.regexp_replace(letters, r" +", " "))
-    return F.when(key == "", F.lit(None)).otherwise(key)
+    return F.trim(F.regexp_replace(letters, r" +", " "))
 
 
 def first_token(c: str | Column) -> Column:

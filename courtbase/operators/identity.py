@@ -61,7 +61,7 @@ def fragment_matches(texts: DataFrame, text_col: str, fragments: DataFrame, frag
     return keyed.join(frags, "_sub", "inner").drop("_sub")
 
 
-def resolve_overrides(overrides: DataFrame, players: DataFrame, max_reported: int = 20) -> DataFrame:
+def resolve_overrides(overrides: DataFrame, players: DataFrame) -> DataFrame:
     """Attach each correction to the one player whose name contains its fragment.
 
     Matching ignores case and treats ``%`` and ``_`` literally. A fragment
@@ -80,7 +80,6 @@ def resolve_overrides(overrides: DataFrame, players: DataFrame, max_reported: in
         .select("fragment", F.coalesce("_n", F.lit(0)).alias("_n"))
         .where(F.col("_n") != 1)
         .orderBy("fragment")
-        .limit(max_reported)
         .collect()
     )
     if bad:

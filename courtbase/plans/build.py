@@ -34,14 +34,14 @@ ATTRIBUTION = (
 
 
 def write_table(df: DataFrame, path: str, seasons: list[str] | None = None) -> None:
-    """Write one table; seasonal tables partitioned by season, replacing only the seasons written."""
+    """Write one table; seasonal tables partitioned by season. With ``seasons`` only those are replaced, else all."""
     if "season_code" in df.columns:
         if seasons is not None:
             df = df.where(F.col("season_code").isin(seasons))
         df = laid_out_by_season(df)
         (
             df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
+            .option("partitionOverwriteMode", "static" if seasons is None else "dynamic")
             .partitionBy("season_code")
             .parquet(path)
         )
@@ -68,6 +68,10 @@ class StoredWarehouse(Warehouse):
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, os.path.join(self.root, name))
 
+    @property
+    def play_keys(self) -> DataFrame:
+        return self.plays
+
     @cached_property
     def games(self) -> DataFrame:
         return self.table("games")
@@ -139,20 +143,23 @@ class ExportBlocked(RuntimeError):
     """Validation failed, so nothing was exported."""
 
 
-def export_tables(spark: SparkSession, warehouse_root: str, out: str) -> DataFrame:
+def export_tables(spark: SparkSession, warehouse_root: str, out: str, on_fail: str = "export") -> DataFrame:
     """Export every table as ZSTD Parquet and headed CSV plus an attribution file.
 
-    Refuses, before writing anything, when the quality report's overall status
-    is FAIL. Returns the row counts read back from both formats.
+    When the quality report's overall status is FAIL, ``on_fail="block"``
+    raises before anything is written and ``"export"`` writes all the same.
+    Returns the row counts read back from both formats, with that status.
     """
     stored = StoredWarehouse(spark, warehouse_root)
-    status = stored.quality_report().select("overall").limit(1).collect()
-    if status and status[0].overall == "FAIL":
+    if on_fail not in ("export", "block"):
+        raise ValueError("on_fail must be 'export' or 'block'")
+    status = stored.quality_report().select("overall").first().overall
+    if status == "FAIL" and on_fail == "block":
         raise ExportBlocked("quality report is FAIL; fix the data before exporting")
     tables = stored.tables()
     for name, df in tables.items():
         df.write.mode("overwrite").option("compression", "zstd").parquet(os.path.join(out, "parquet", name))
-        df.write.mode("overwrite").option("header", "true").csv(os.path.join(out, "csv", name))
+        df.write.mode("overwrite").options(header=True, escape='"').csv(os.path.join(out, "csv", name))
     spark.createDataFrame([(ATTRIBUTION,)], "value string").coalesce(1).write.mode("overwrite").text(
         os.path.join(out, "ATTRIBUTION")
     )
@@ -160,12 +167,12 @@ def export_tables(spark: SparkSession, warehouse_root: str, out: str) -> DataFra
     for name in tables:
         p = spark.read.parquet(os.path.join(out, "parquet", name)).agg(F.count(F.lit(1)).alias("rows_parquet"))
         c = (
-            spark.read.option("header", "true").csv(os.path.join(out, "csv", name))
+            spark.read.schema(tables[name].schema).options(header=True, multiLine=True, escape='"').csv(os.path.join(out, "csv", name))
             .agg(F.count(F.lit(1)).alias("rows_csv"))
         )
         row = p.withColumn("table_name", F.lit(name)).join(c.withColumn("table_name", F.lit(name)), "table_name")
         counts = row if counts is None else counts.unionByName(row)
-    return counts.select("table_name", "rows_parquet", "rows_csv")
+    return counts.select("table_name", "rows_parquet", "rows_csv", F.lit(status).alias("validation"))
 
 
 def read_side_table(spark: SparkSession, path: str) -> DataFrame:

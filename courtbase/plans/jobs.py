@@ -238,7 +238,7 @@ def minute_budget(spark, source_dir, prev=PREV, next_season=NEXT):
 
 def second_tier_fallback(spark, source_dir, prev=PREV, next_season=NEXT):
     wh = _wh(spark, source_dir)
-    return R.second_tier_fallback(wh.rosters, wh.fantasy_points_game, wh.resolved_overrides, prev, next_season)
+    return R.second_tier_fallback(wh.next_squads, wh.fantasy_points_game, wh.resolved_overrides, prev, next_season)
 
 
 def external_fallback(spark, source_dir, prev=PREV, next_season=NEXT):
@@ -274,7 +274,7 @@ def check_shots_vs_boxscore_fga(spark, source_dir):
 
 
 def check_period_ranges_disjoint(spark, source_dir):
-    return quality.period_ranges_disjoint(_wh(spark, source_dir).plays)
+    return quality.period_ranges_disjoint(_wh(spark, source_dir).play_keys)
 
 
 def check_play_number_unique(spark, source_dir):

@@ -166,7 +166,7 @@ def shot_chart(
     return chart
 
 
-def run_sql(wh: Warehouse, sql: str, limit: int = 100, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+def run_sql(wh: Warehouse, sql: str, limit: int = MAX_SQL_ROWS, tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """One ad hoc read-only query over the warehouse tables, at most 500 rows.
 
     The text is wrapped as a subquery, so Spark's parser itself rejects
@@ -428,99 +428,53 @@ LOW_PRESSURE = 0.89
 HIGH_PRESSURE_PENALTY = 2.8
 
 
-def pressure_level(p: str = "pressure") -> F.Column:
-    return (
-        F.when(F.col(p) >= HIGH_PRESSURE, "high").when(F.col(p) <= LOW_PRESSURE, "low").otherwise("normal")
-    )
-
-
 def adjusted_draft_board(
-    wh: Warehouse,
-    season: str = "E2025",
-    teams: int = 8,
-    roster_size: int = 13,
-    position: str | None = None,
-    min_games: int = 5,
-    limit: int = 40,
-    scoring: str = "classic",
-    next_season: str = "E2026",
-    adjust_for_minutes: bool = True,
-    second_tier: bool = True,
-    external: bool = True,
+    wh: Warehouse, season: str = "E2025", next_season: str = "E2026", position: str | None = None
 ) -> DataFrame:
-    """The board for ``season`` adjusted for next season's minute pressure, with both fallbacks.
+    """The whole board for ``season`` adjusted for next season's minute pressure, with both fallbacks.
 
-    Main rows are board players on an announced squad and not excluded; a high
-    pressure at their new club and position costs a fixed penalty per game.
-    Fallback rows (second-tier and other-league projections) have no rank or
-    VORP. Without announced squads the plain board is returned.
+    Board players on an announced squad count with their classic score per
+    game, others with the projection from a lower tier or another league, which
+    have no rank. High pressure at a player's new club and position costs a
+    fixed penalty. ``position`` keeps one position, whatever the case.
     """
-    if not 3 <= teams <= 12:
-        raise QueryError("teams must be between 3 and 12")
-    metric = SCORING_METRICS[scoring]
-    board = wh.draft_board(teams=teams, roster_size=roster_size, scoring=scoring).where(
-        (F.col("season_code") == season) & (F.col("games_played") >= min_games)
-    )
-    if position is not None:
-        board = board.where(F.col("position") == position)
-    has_rosters = bool(wh.rosters.where(F.col("season_code") == next_season).limit(1).collect())
-    if not has_rosters:
-        return (
-            board.withColumn("source", F.lit("board"))
-            .withColumn("pressure_applied", F.lit(False))
-            .orderBy(F.col("vorp_per_game").desc_nulls_last(), "person_code")
-            .limit(limit)
-        )
+    squad = R.roster_players(wh.next_squads, next_season).select("person_code", "player_name", "team_code", "position").distinct()
     pressure = R.minute_pressure(wh.rosters, wh.spells, wh.player_season_stats, wh.games, season, next_season)
-    excluded = wh.resolved_overrides.where(F.col("excluded")).select("person_code")
-    main = (
-        board.drop("team_code")
-        .join(pressure.select("person_code", "team_code", F.col("position").alias("new_position"), "pressure"), "person_code", "inner")
+    excluded = R.excluded_persons(wh.resolved_overrides)
+    own = ["person_code", "team_code"]
+    board = (
+        wh.draft_board()
+        .where(F.col("season_code") == season)
+        .select("person_code", F.col("overall_rank").cast("int"), "vorp_per_game", F.col("classic_per_game").alias("value_per_game"))
+        .join(pressure.select(*own).distinct(), "person_code")
         .join(excluded, "person_code", "left_anti")
-        .withColumn("projected_per_game", F.col(metric))
+        .join(squad, own)
         .withColumn("source", F.lit("board"))
     )
-    parts = [main]
-    club_pressure = pressure.select("team_code", F.col("position").alias("new_position"), "pressure").distinct()
-    if second_tier:
-        st = R.second_tier_fallback(wh.rosters, wh.fantasy_points_game, wh.resolved_overrides, season, next_season)
-        st = st.join(pressure.select("person_code", F.col("position").alias("new_position"), "pressure"), "person_code", "left")
-        parts.append(
-            st.select(
-                "person_code",
-                "team_code",
-                "new_position",
-                "pressure",
-                F.col("projected_classic").alias("projected_per_game"),
-                F.col("source_label").alias("source"),
-            )
-        )
-    if external:
-        ex = R.external_fallback(wh.rosters, wh.fantasy_points_game, wh.overrides, wh.external, next_season)
-        pos = wh.rosters.where(F.col("season_code") == next_season).select(
-            "team_code", "player_name", F.col("position").alias("new_position")
-        )
-        ex = ex.join(pos, ["team_code", "player_name"], "left").join(club_pressure, ["team_code", "new_position"], "left")
-        parts.append(
-            ex.select(
-                "person_code",
-                "player_name",
-                "team_code",
-                "new_position",
-                "pressure",
-                F.col("projected").alias("projected_per_game"),
-                F.concat(F.lit("external "), F.col("external_team")).alias("source"),
-            )
+    lower = R.second_tier_fallback(wh.next_squads, wh.fantasy_points_game, wh.resolved_overrides, season, next_season)
+    lower = lower.select(*own, F.col("projected_classic").alias("value_per_game")).join(squad, own)
+    other = R.external_fallback(wh.rosters, wh.fantasy_points_game, wh.overrides, wh.external, next_season)
+    other = other.select("person_code", "player_name", "team_code", F.col("projected").alias("value_per_game"))
+    other = other.join(squad, ["person_code", "player_name", "team_code"])
+    rows = board
+    for source, part in (("second_tier", lower), ("external", other)):
+        rows = rows.unionByName(part.withColumn("source", F.lit(source)), allowMissingColumns=True)
+    rows = rows.dropDuplicates(["source", "person_code", "player_name", "team_code"])
+    if position is not None:
+        rows = rows.where(F.lower("position") == position.lower())
+    at_club = pressure.select(
+        F.col("team_code").alias("_club"), F.col("position").alias("_position"), "pressure"
+    ).distinct()
+    same = (F.col("team_code") == F.col("_club")) & F.col("position").eqNullSafe(F.col("_position"))
+    band = (
+        F.when(F.col("pressure") >= HIGH_PRESSURE, "high").when(F.col("pressure") <= LOW_PRESSURE, "low").otherwise("normal")
+    )
+    adjusted = F.col("value_per_game") - F.when(band == "high", HIGH_PRESSURE_PENALTY).otherwise(0.0)
+    return (
+        rows.join(at_club, same, "left")
+        .select(
+            "source", "person_code", "player_name", "team_code", "position", "overall_rank", "vorp_per_game",
+            "value_per_game", "pressure", band.alias("pressure_band"), rnd(adjusted, 2).alias("adjusted_per_game"),
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    level = pressure_level()
-    penalty = F.when(level == "high", F.lit(HIGH_PRESSURE_PENALTY)).otherwise(F.lit(0.0))
-    out = (
-        out.withColumn("pressure_level", level)
-        .withColumn("adjusted_per_game", rnd(F.col("projected_per_game") - penalty, 2))
-        .withColumn("pressure_applied", F.lit(True))
+        .orderBy(F.col("adjusted_per_game").desc_nulls_last(), "person_code", "player_name")
     )
-    sort = F.col("adjusted_per_game") if adjust_for_minutes else F.col("vorp_per_game")
-    return out.orderBy(sort.desc_nulls_last(), F.col("person_code")).limit(limit)

@@ -76,8 +76,12 @@ BOX_BODY_SCHEMA = T.StructType([T.StructField("local", _SIDE), T.StructField("ro
 
 def readable(body: str | Column) -> Column:
     """True when the text parses as exactly one JSON object."""
-    v = F.try_parse_json(F.col(body) if isinstance(body, str) else body)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    text = F.col(body) if isinstance(body, str) else body
+    # The parser ignores text after a complete value, so the body stands before a field that must also be read.
+    v = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')))
+    whole = F.try_variant_get(v, "$.end", "int") == 1
+    kind = F.schema_of_variant(F.try_variant_get(v, "$.body", "variant"))
+    return F.coalesce(whole & kind.startswith("OBJECT"), F.lit(False))
 
 
 def raw_feed_scan(fetches: DataFrame) -> DataFrame:

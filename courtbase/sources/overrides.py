@@ -52,7 +52,7 @@ def override_rows(lines: DataFrame) -> DataFrame:
     ).where(F.coalesce(F.col("player"), F.lit("")) != "")
 
 
-def read_overrides(lines: DataFrame, max_reported: int = 20) -> DataFrame:
+def read_overrides(lines: DataFrame) -> DataFrame:
     """Clean correction rows from ``(line_no, line)``; raises on a bad row.
 
     The validation is one small aggregate action; the rows themselves stay a
@@ -67,7 +67,6 @@ def read_overrides(lines: DataFrame, max_reported: int = 20) -> DataFrame:
             .otherwise(F.concat(F.col("player"), F.lit(": unknown status '"), F.coalesce("status", F.lit("")), F.lit("'")))
             .alias("msg")
         )
-        .limit(max_reported)
         .collect()
     )
     if problems:

@@ -29,7 +29,8 @@ SOURCE_TABLES = [
     "spells",
     "announced",
     "nba_lines",
-    "override_lines",
+    "correction_lines",
+    "late_signings",
     "stat_feeds",
 ]
 
@@ -89,6 +90,16 @@ class Warehouse:
     def rosters(self) -> DataFrame:
         return rosters.announced_rosters(self.source("announced"))
 
+    @cached_property
+    def next_squads(self) -> DataFrame:
+        """Announced players and those whose signing became known later."""
+        return self.rosters.unionByName(rosters.announced_rosters(self.source("late_signings")))
+
+    @cached_property
+    def play_keys(self) -> DataFrame:
+        """Play rows for jobs that only need distinct keys, minima and maxima, which repeated copies cannot change."""
+        return self.__dict__["plays"] if "plays" in self.__dict__ else live.play_rows(self.source("plays"))
+
     @cached_property
     def external(self) -> DataFrame:
         return external.external_season(self.source("nba_lines"))
@@ -96,7 +107,7 @@ class Warehouse:
     @cached_property
     def overrides(self) -> DataFrame:
         """Validated corrections; raises when the file holds a bad row."""
-        return overrides.read_overrides(self.source("override_lines"))
+        return overrides.read_overrides(self.source("correction_lines"))
 
     @cached_property
     def resolved_overrides(self) -> DataFrame:
@@ -153,7 +164,7 @@ class Warehouse:
 
     @cached_property
     def game_completeness(self) -> DataFrame:
-        return season.game_completeness(self.games, self.source("box_players"), self.source("shots"), self.plays)
+        return season.game_completeness(self.games, self.source("box_players"), self.source("shots"), self.play_keys)
 
     @cached_property
     def fantasy_points_game(self) -> DataFrame:
@@ -187,42 +198,42 @@ class Warehouse:
         E, W = quality.ERROR, quality.WARNING
         return [
             quality.Check(
-                "team_total_vs_final_score", E, lambda: self.sides,
+                "check_team_total_vs_final_score", E, lambda: self.sides,
                 lambda: quality.team_total_vs_final_score(self.sides, self.games),
                 ["season_code", "game_code", "is_home"],
             ),
             quality.Check(
-                "player_sum_vs_team_total", E, lambda: self.sides,
+                "check_player_sum_vs_team_total", E, lambda: self.sides,
                 lambda: quality.player_sum_vs_team_total(self.lines, self.sides),
                 ["season_code", "game_code", "is_home"],
             ),
             quality.Check(
-                "pbp_points_vs_boxscore", E, lambda: self.plays.select("season_code", "game_code").distinct(),
+                "check_pbp_points_vs_boxscore", E, lambda: self.play_keys.select("season_code", "game_code").distinct(),
                 lambda: quality.pbp_points_vs_boxscore(self.plays, self.sides),
                 ["season_code", "game_code", "team_code"],
             ),
             quality.Check(
-                "shots_vs_boxscore_fga", W, lambda: self.shots.select("season_code", "game_code").distinct(),
+                "check_shots_vs_boxscore_fga", W, lambda: self.shots.select("season_code", "game_code").distinct(),
                 lambda: quality.shots_vs_boxscore_fga(self.shots, self.sides),
                 ["season_code", "game_code"],
             ),
             quality.Check(
-                "pbp_period_ranges_disjoint", W, lambda: self.plays.select("season_code", "game_code").distinct(),
-                lambda: quality.period_ranges_disjoint(self.plays),
+                "check_period_ranges_disjoint", W, lambda: self.play_keys.select("season_code", "game_code").distinct(),
+                lambda: quality.period_ranges_disjoint(self.play_keys),
                 ["season_code", "game_code", "period"],
             ),
             quality.Check(
-                "pbp_play_number_unique", W, lambda: self.plays,
+                "check_play_number_unique", W, lambda: self.plays,
                 lambda: quality.play_number_unique(self.plays),
                 ["season_code", "game_code", "play_number"],
             ),
             quality.Check(
-                "person_crosswalk_resolves", W, lambda: self.shots,
+                "check_crosswalk_resolves", W, lambda: self.shots,
                 lambda: quality.crosswalk_resolves(self.shots, self.plays, self.people),
                 ["feed", "person_code"],
             ),
             quality.Check(
-                "played_games_have_detail", W, lambda: self.games.where(F.col("played")),
+                "check_played_games_have_detail", W, lambda: self.games.where(F.col("played")),
                 lambda: quality.played_games_have_detail(self.game_completeness),
                 ["season_code", "game_code"],
             ),

@@ -62,7 +62,7 @@ def test_export_is_blocked_when_an_error_check_fails(spark, odd, tmp_path):
     assert {r.overall for r in report.collect()} == {"FAIL"}
     target = str(tmp_path / "export")
     with pytest.raises(build.ExportBlocked):
-        build.export_tables(spark, out, target)
+        build.export_tables(spark, out, target, on_fail="block")
     assert not os.path.exists(target)
 
 

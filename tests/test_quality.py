@@ -18,9 +18,9 @@ CHECKED_SQL = {
     "player_sum_vs_team_total": "SELECT count(*) FROM (SELECT DISTINCT * FROM box_teams)",
     "pbp_points_vs_boxscore": "SELECT count(*) FROM (SELECT DISTINCT season_code, game_code FROM plays)",
     "shots_vs_boxscore_fga": "SELECT count(*) FROM (SELECT DISTINCT season_code, game_code FROM shots)",
-    "pbp_period_ranges_disjoint": "SELECT count(*) FROM (SELECT DISTINCT season_code, game_code FROM plays)",
-    "pbp_play_number_unique": "SELECT count(*) FROM (SELECT DISTINCT * FROM plays)",
-    "person_crosswalk_resolves": "SELECT count(*) FROM shots",
+    "period_ranges_disjoint": "SELECT count(*) FROM (SELECT DISTINCT season_code, game_code FROM plays)",
+    "play_number_unique": "SELECT count(*) FROM (SELECT DISTINCT * FROM plays)",
+    "crosswalk_resolves": "SELECT count(*) FROM shots",
     "played_games_have_detail": "SELECT count(*) FROM (SELECT DISTINCT season_code, game_code FROM games WHERE played)",
 }
 
@@ -29,9 +29,9 @@ CHECK_JOBS = {
     "player_sum_vs_team_total": "check_player_sum_vs_team_total",
     "pbp_points_vs_boxscore": "check_pbp_points_vs_boxscore",
     "shots_vs_boxscore_fga": "check_shots_vs_boxscore_fga",
-    "pbp_period_ranges_disjoint": "check_period_ranges_disjoint",
-    "pbp_play_number_unique": "check_play_number_unique",
-    "person_crosswalk_resolves": "check_crosswalk_resolves",
+    "period_ranges_disjoint": "check_period_ranges_disjoint",
+    "play_number_unique": "check_play_number_unique",
+    "crosswalk_resolves": "check_crosswalk_resolves",
     "played_games_have_detail": "check_played_games_have_detail",
 }
 
@@ -41,10 +41,10 @@ ERROR_CHECKS = {"team_total_vs_final_score", "player_sum_vs_team_total", "pbp_po
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_report_agrees_with_each_check(spark, folder):
     sf_dir = os.path.join(data_root(), folder)
-    report = {r.check_name: r for r in jobs.quality_report(spark, sf_dir).collect()}
+    report = {r.check_name.removeprefix("check_"): r for r in jobs.quality_report(spark, sf_dir).collect()}
     assert set(report) == set(CHECK_JOBS)
     con = duck(sf_dir)
-    keys = {c.name: c.key for c in Warehouse(spark, sf_dir).checks()}
+    keys = {c.name.removeprefix("check_"): c.key for c in Warehouse(spark, sf_dir).checks()}
     failing_error = False
     for name, row in report.items():
         assert row.severity == ("error" if name in ERROR_CHECKS else "warning")

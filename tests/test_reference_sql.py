@@ -13,7 +13,7 @@ from tests.conftest import assert_same_rows, data_root
 
 SOURCE_TABLES = [
     "teams", "players", "games", "box_players", "box_teams", "shots", "plays",
-    "spells", "announced", "nba_lines", "override_lines", "stat_feeds",
+    "spells", "announced", "nba_lines", "correction_lines", "stat_feeds",
 ]
 
 

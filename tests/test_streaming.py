@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from courtbase.sources import feeds
@@ -189,3 +190,18 @@ def test_store_keeps_the_newest_row_per_key_across_snapshots(spark, tmp_path):
     got = {r.k: r.v for r in play_stream.latest_rows(spark, store, keys).collect()}
     assert got == expected
     assert store_mod.newest_snapshot(spark, store, [table]) == 3
+
+
+def test_late_files_count_whatever_their_order(spark, sf_dir, tmp_path):
+    """Several files per arrival slice, the newest slice first, read one or many at a time."""
+    raw = spark.read.parquet(os.path.join(sf_dir, "plays.parquet"))
+    games = spark.read.parquet(os.path.join(sf_dir, "games.parquet")).dropDuplicates(["season_code", "game_code"])
+    landing = str(tmp_path / "landing")
+    slices = raw.withColumn("_late", F.percent_rank().over(Window.orderBy("received_at")) > 0.5)
+    for late in (True, False):
+        slices.where(F.col("_late") == late).drop("_late").repartition(3).write.mode("append").parquet(landing)
+    expected = raw.distinct().count()
+    for files in (1, 100):
+        work = tmp_path / f"files-{files}"
+        rows = play_stream.live_game_scores(spark, landing, games, str(work / "store"), str(work / "checkpoint"), files)
+        assert rows.agg(F.sum("plays")).first()[0] == expected

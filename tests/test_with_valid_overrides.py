@@ -16,13 +16,13 @@ def source(spark, tmp_path_factory):
     src = os.path.join(data_root(), "odd")
     dst = str(tmp_path_factory.mktemp("source"))
     for f in os.listdir(src):
-        if f.endswith(".parquet") and f != "override_lines.parquet":
+        if f.endswith(".parquet") and f != "correction_lines.parquet":
             shutil.copy(os.path.join(src, f), dst)
     names = [r.name for r in spark.read.parquet(os.path.join(src, "players.parquet")).orderBy("person_code").limit(2).collect()]
     # A made-up corrections file: the full names are quoted, since they hold a comma.
     lines = ["# corrections", "player,status,note", f'"{names[0]}",retired,', f'" {names[1].lower()} ",Available,"back, fit"']
     spark.createDataFrame(list(enumerate(lines, start=1)), "line_no int, line string").write.parquet(
-        os.path.join(dst, "override_lines.parquet")
+        os.path.join(dst, "correction_lines.parquet")
     )
     return dst, names
 
@@ -48,6 +48,6 @@ def test_adjusted_board_sorts_by_adjusted_value(spark, source):
     rows = jobs.adjusted_draft_board(spark, d).collect()
     values = [r.adjusted_per_game for r in rows if r.adjusted_per_game is not None]
     assert values == sorted(values, reverse=True)
-    assert all(r.pressure_level in ("high", "low", "normal") for r in rows)
-    high = [r for r in rows if r.pressure_level == "high"]
-    assert all(abs(r.adjusted_per_game - round(r.projected_per_game - 2.8, 2)) < 1e-9 for r in high)
+    assert all(r.pressure_band in ("high", "low", "normal") for r in rows)
+    high = [r for r in rows if r.pressure_band == "high"]
+    assert all(abs(r.adjusted_per_game - round(r.value_per_game - 2.8, 2)) < 1e-9 for r in high)

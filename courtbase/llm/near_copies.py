@@ -9,9 +9,10 @@ is confirmed on the full shingle sets.
 
 Documents with the same shingles are one node. In each bucket every node is
 held against the one that meets most others, likely the original of the
-copies there, and then only nodes that this left in another component than the
-bucket's largest are held against the others, so a large group of copies costs
-a few comparisons per copy.
+copies there. Nodes that met the same one form a group, and only those that this
+left outside the group's largest component are held against the rest of it, block
+by block inside a task that returns links alone. So a large group of copies costs
+a few comparisons per copy, and documents just below the limit make no rows.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 #: Pairs are confirmed on full sets unless their estimate is this far below the least similarity (five deviations).
 MARGIN = 0.11
+#: Shingles on each side of a cell, in which a task compares members of a group: 16 MB.
+BLOCK = 2 << 20
 SKETCH = "doc_id long, n_shingles long, shingle_key binary, registers binary, bands array<long>"
 
 _random = np.random.default_rng(7)
@@ -142,6 +145,70 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> D
     )
 
 
+def _blocks(member: DataFrame) -> DataFrame:
+    """Cells in which the members of a group that lie outside its largest component meet all others.
+
+    Both sides of a group are cut into blocks of about ``BLOCK`` shingles by a
+    hash of the node; a cell (``head``, ``p``, ``q``) holds one block of each.
+    """
+    labels = member.groupBy("head", "label").agg(F.count(F.lit(1)).alias("nodes"), F.sum("n").alias("n"))
+    open_groups = (
+        labels.groupBy("head")
+        .agg(F.max(F.struct("nodes", "label", "n")).alias("main"), F.count(F.lit(1)).alias("labels"), F.sum("n").alias("n_all"))
+        .where("labels > 1")
+        .select(
+            "head",
+            "main.label",
+            F.ceil((F.col("n_all") - F.col("main.n")) / BLOCK).alias("loose_blocks"),
+            F.ceil(F.col("n_all") / BLOCK).alias("blocks"),
+        )
+        .withColumnRenamed("label", "main")
+    )
+    placed = saved(member.join(open_groups, "head"), "open-groups")
+    block = lambda n: F.pmod(F.xxhash64("node"), n)
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    loose = placed.where("label <> main").withColumn("p", block("loose_blocks")).withColumn("q", every("blocks"))
+    others = placed.withColumn("q", block("blocks")).withColumn("p", every("loose_blocks"))
+    columns = ["head", "p", "q", "node", "label"]
+    return loose.select(*columns, F.lit(True).alias("loose")).union(others.select(*columns, F.lit(False)))
+
+
+def _links_in_blocks(member: DataFrame, nodes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links between members of a group in different components; pairs are made and judged inside a cell's task."""
+
+    def compare(cell: pa.Table) -> pa.Table:
+        cell = cell.combine_chunks()
+        sets = [shingles(text, width) for text in raw_bytes(cell.column("text").combine_chunks())]
+        sizes = np.array([len(x) for x in sets])
+        words, codes = np.unique(np.concatenate(sets), return_inverse=True)
+        sets = np.split(codes, np.cumsum(sizes)[:-1])
+        node, label = (cell.column(x).to_numpy() for x in ("node", "label"))
+        packed = np.frombuffer(b"".join(cell.column("registers").to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        loose = cell.column("loose").to_numpy()
+        others = np.flatnonzero(~loose)
+        others = others[np.argsort(sizes[others], kind="stable")]
+        found, held = [], np.zeros(len(words), bool)
+        for i in np.flatnonzero(loose):
+            low = np.searchsorted(100 * sizes[others], percent * sizes[i])
+            high = np.searchsorted(percent * sizes[others], 100 * sizes[i], "right")
+            near = others[low:high]
+            near = near[label[near] != label[i]]
+            equal = (packed[near] == packed[i]).mean(axis=1)
+            held[sets[i]] = True
+            for j in near[estimate(equal, float(sizes[i]), sizes[near].astype(float)) >= percent / 100 - MARGIN]:
+                both = np.count_nonzero(held[sets[j]])
+                if 100 * both >= percent * (sizes[i] + sizes[j] - both):
+                    found.append((node[i], node[j]))
+            held[sets[i]] = False
+        a, b = zip(*found, strict=True) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    cells = saved(_blocks(member), "cells")
+    wanted = saved(cells.select("node").distinct().join(nodes.select("node", "registers"), "node"), "compared")
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(wanted, "node").distinct()
+    return cells.join(texts, "node").groupBy("head", "p", "q").applyInArrow(compare, "a long, b long")
+
+
 def near_copy_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """Groups of documents linked by similar shingle sets, one row per row of ``docs``.
 
@@ -176,26 +243,9 @@ def near_copy_groups(docs: DataFrame, width: int = WORDS, percent: int = PERCENT
     links = saved(_confirmed(_likely(first, nodes, percent), docs, width, percent), "links")
     found = components(links)
 
-    member = met.join(found, "node", "left").select("band", "head", "node", "n", F.coalesce("label", "node").alias("label"))
-    member = saved(member, "members")
-    largest = (
-        member.groupBy("band", "label")
-        .agg(F.count(F.lit(1)).alias("nodes"))
-        .groupBy("band")
-        .agg(F.max_by("label", "nodes").alias("main"), F.count(F.lit(1)).alias("labels"))
-        .where("labels > 1")
-    )
-    open_buckets = saved(member.where("node <> head").join(largest.select("band", "main"), "band"), "open-buckets")
-    loose = open_buckets.where("label <> main").select("band", F.col("node").alias("a"), F.col("n").alias("na"), F.col("label").alias("la"))
-    others = open_buckets.select("band", F.col("node").alias("b"), F.col("n").alias("nb"), F.col("label").alias("lb"), "main")
-    second = (
-        loose.join(others, "band")
-        .where("la <> lb AND (lb = main OR a < b)")
-        .where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    more = saved(_confirmed(_likely(second, nodes, percent), docs, width, percent), "links")
+    member = met.where("node <> head").select("head", "node", "n").distinct().join(found, "node", "left")
+    member = saved(member.select("head", "node", "n", F.coalesce("label", "node").alias("label")), "members")
+    more = saved(_links_in_blocks(member, nodes, docs, width, percent), "links")
     groups = components(links.union(more))
 
     placed = nodes.join(groups, "node", "left").select("shingle_key", F.coalesce("label", "node").alias("component"))

@@ -23,7 +23,9 @@ def test_exact_copies_against_brute_force(spark, together):
     assert kept.columns == table(spark, []).columns and kept.count() == len(groups)
 
 
-def test_near_copies_against_brute_force(spark):
+@pytest.mark.parametrize("block", [near_copies.BLOCK, 200])
+def test_near_copies_against_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK", block)
     texts = list(ODD)
     for base in range(4):
         words = prose(base, 60).split()

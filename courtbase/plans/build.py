@@ -1,9 +1,8 @@
 """Materialise the warehouse, validate it, export it, and reload side tables by season.
 
 Tables are Parquet folders under one root, seasonal tables partitioned by
-``season_code``. Writes use dynamic partition overwrite, so a one-season build
-replaces exactly that season's partitions and a rerun (for example after a
-stop) rewrites the same files instead of adding rows. Side tables (announced
+``season_code``. A one-season build replaces exactly that season's partitions
+and a rerun (for example after a stop) writes them anew instead of adding rows. Side tables (announced
 squads, other-league lines, resolved corrections) live in their own folders
 and are never touched by a build.
 """
@@ -34,17 +33,17 @@ ATTRIBUTION = (
 
 
 def write_table(df: DataFrame, path: str, seasons: list[str] | None = None) -> None:
-    """Write one table; seasonal tables partitioned by season. With ``seasons`` only those are replaced, else all."""
-    if "season_code" in df.columns:
-        if seasons is not None:
-            df = df.where(F.col("season_code").isin(seasons))
-        df = laid_out_by_season(df)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if seasons is None else "dynamic")
-            .partitionBy("season_code")
-            .parquet(path)
-        )
+    """Write one table; seasonal tables partitioned by season. With ``seasons`` only those are replaced, else all.
+
+    A chosen season's partition is written by itself, so a season for which
+    the new result has no rows ends up empty instead of keeping its old rows.
+    """
+    if "season_code" in df.columns and seasons is not None:
+        for season in seasons:
+            rows = laid_out_by_season(df.where(F.col("season_code") == season)).drop("season_code")
+            rows.write.mode("overwrite").parquet(os.path.join(path, f"season_code={season}"))
+    elif "season_code" in df.columns:
+        laid_out_by_season(df).write.mode("overwrite").partitionBy("season_code").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)
     # A table with no rows leaves no data file to infer its schema from, so the

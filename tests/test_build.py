@@ -55,6 +55,17 @@ def test_build_replaces_only_the_chosen_season_and_reruns_cleanly(spark, odd, tm
     assert lines.where(F.col("season_code") == one).count() == part["boxscores_player"]
 
 
+def test_a_season_without_rows_is_emptied_and_others_stay(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = spark.createDataFrame([("E1", 1), ("E1", 2), ("E2", 3)], "season_code string, game_code long")
+    read = lambda: sorted(tuple(r) for r in build.read_table(spark, path).select("season_code", "game_code").collect())
+    build.write_table(rows, path)
+    build.write_table(rows.where("season_code = 'E2'"), path, ["E1"])
+    assert read() == [("E2", 3)]
+    build.write_table(rows.where("game_code <> 2"), path, ["E1"])
+    assert read() == [("E1", 1), ("E2", 3)]
+
+
 def test_export_is_blocked_when_an_error_check_fails(spark, odd, tmp_path):
     out = str(tmp_path / "wh")
     build.build_warehouse(spark, odd.root, out).collect()

@@ -171,6 +171,19 @@ def fantasy_player_season(fpg: DataFrame, players: DataFrame) -> DataFrame:
     return out.select(*a.columns, "player_name", "position_name", "height_cm", "country_name", ratio.alias("consistency_ratio"))
 
 
+def ranked_pool(fps: DataFrame, scoring: str = "classic", min_games: int = 5) -> DataFrame:
+    """Players with enough games, ranked within their season and their position by the scoring's mean."""
+    if scoring not in SCORING_METRICS:
+        raise ValueError(f"scoring must be one of {sorted(SCORING_METRICS)}, not {scoring!r}")
+    order = F.col(SCORING_METRICS[scoring]).desc(), F.col("person_code").asc()
+    pool = fps.where(F.col("games_played") >= min_games).withColumn(
+        "position", F.coalesce(F.col("position_name"), F.lit("Unknown"))
+    )
+    by_season = Window.partitionBy("season_code").orderBy(*order)
+    by_pos = Window.partitionBy("season_code", "position").orderBy(*order)
+    return pool.withColumn("overall_rank", F.row_number().over(by_season)).withColumn("pos_rank", F.row_number().over(by_pos))
+
+
 def draft_board(
     fps: DataFrame,
     teams: int = 8,
@@ -185,18 +198,9 @@ def draft_board(
     the lowest metric within those slots. Each season ranks alone. The windows
     run over one aggregated row per player-season.
     """
-    if scoring not in SCORING_METRICS:
-        raise ValueError(f"scoring must be one of {sorted(SCORING_METRICS)}, not {scoring!r}")
+    ranked = ranked_pool(fps, scoring, min_games)
     metric = F.col(SCORING_METRICS[scoring])
     drafted = teams * roster_size
-    pool = fps.where(F.col("games_played") >= min_games).withColumn(
-        "position", F.coalesce(F.col("position_name"), F.lit("Unknown"))
-    )
-    by_season = Window.partitionBy("season_code").orderBy(metric.desc(), F.col("person_code").asc())
-    by_pos = Window.partitionBy("season_code", "position").orderBy(metric.desc(), F.col("person_code").asc())
-    ranked = pool.withColumn("overall_rank", F.row_number().over(by_season)).withColumn(
-        "pos_rank", F.row_number().over(by_pos)
-    )
     top = ranked.where(F.col("overall_rank") <= drafted)
     share = (
         top.groupBy("season_code", "position")

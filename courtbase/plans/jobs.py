@@ -16,10 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbase import session
-from courtbase.operators import approx, identity, quality
+from courtbase.operators import approx, identity, quality, studies
 from courtbase.operators import rosters as R
 from courtbase.plans import build, lookups
-from courtbase.sources import feeds, live, schedule
+from courtbase.sources import feeds, live, responses, schedule
 from courtbase.warehouse import Warehouse
 
 PREV = "E2025"
@@ -89,6 +89,36 @@ def extract_people(spark, source_dir):
     return _wh(spark, source_dir).people
 
 
+def _chosen(spark, source_dir, log):
+    return feeds.raw_feed_scan(_wh(spark, source_dir).source(log))
+
+
+def extract_plays(spark, source_dir):
+    return responses.extract_plays(_chosen(spark, source_dir, "live_feeds"))
+
+
+def extract_shots(spark, source_dir):
+    return responses.extract_shots(_chosen(spark, source_dir, "live_feeds"))
+
+
+def extract_spells(spark, source_dir):
+    return responses.extract_spells(_chosen(spark, source_dir, "schedule_feeds"))
+
+
+def quarantined_plays(spark, source_dir):
+    """The plays set aside; clean and quarantined ones are written side by side, as partitions of one table."""
+    plays = responses.ordered_plays(_chosen(spark, source_dir, "live_feeds"))
+    path = f"{session.fresh_dir(spark, 'ordered_plays')}/plays"
+    plays.write.partitionBy("status").parquet(path)
+    return spark.read.schema(plays.schema).parquet(path).where("status = 'quarantined'").drop("status")
+
+
+def fetch_backlog(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    games = responses.scheduled_games(_chosen(spark, source_dir, "schedule_feeds"))
+    return responses.fetch_backlog(games, wh.source("stat_feeds"), wh.source("live_feeds"))
+
+
 def ingest_progress(spark, source_dir):
     wh = _wh(spark, source_dir)
     return feeds.ingest_progress(wh.source("games"), wh.feeds)
@@ -250,6 +280,20 @@ def adjusted_draft_board(spark, source_dir):
     return lookups.adjusted_draft_board(_wh(spark, source_dir), season=PREV, next_season=NEXT)
 
 
+def unsigned_report(spark, source_dir, prev=PREV, next_season=NEXT):
+    return lookups.unsigned_report(_wh(spark, source_dir), next_season, prev)
+
+
+def pressure_backtest(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return studies.pressure_backtest(wh.games, wh.spells, wh.player_season_stats, wh.fantasy_player_season)
+
+
+def scoring_sensitivity(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return studies.scoring_sensitivity(wh.lines, wh.games, wh.players)
+
+
 # Checks ---------------------------------------------------------------------------
 
 
@@ -328,14 +372,10 @@ def team_stats_lookup(spark, source_dir):
 
 
 def game_boxscore(spark, source_dir):
-    """The player-lines section of the busiest game, with the game header alongside."""
+    """Header, team totals, player lines and completeness of the busiest game."""
     wh = _wh(spark, source_dir)
     g = busiest_game(wh)
-    parts = lookups.game_boxscore(wh, g.season_code, g.game_code)
-    header = parts["header"].select(
-        "season_code", "game_code", "utc_date", "home_team_code", "away_team_code", "home_score", "away_score"
-    )
-    return parts["players"].join(header, ["season_code", "game_code"], "left")
+    return lookups.as_one_table(lookups.game_boxscore(wh, g.season_code, g.game_code))
 
 
 def shot_chart(spark, source_dir):
@@ -375,9 +415,9 @@ def coach_rotation_lookup(spark, source_dir, season=None, team_code=None, coach_
 
 
 def role_outlook(spark, source_dir, season=PREV):
-    """The roster-stability section of the busiest club's outlook."""
+    """Vacated roles, roster stability and coaches of the busiest club."""
     wh = _wh(spark, source_dir)
-    return lookups.role_outlook(wh, busiest_club(wh), season)["stability"]
+    return lookups.as_one_table(lookups.role_outlook(wh, busiest_club(wh), season))
 
 
 def transfer_report(spark, source_dir, status="moved"):
@@ -385,9 +425,9 @@ def transfer_report(spark, source_dir, status="moved"):
 
 
 def squad_outlook(spark, source_dir):
-    """The squad section of the outlook of the club with the largest announced squad."""
+    """All sections of the outlook of the club with the largest announced squad."""
     wh = _wh(spark, source_dir)
-    return lookups.squad_outlook(wh, biggest_squad(wh, NEXT), NEXT, PREV)["squad"]
+    return lookups.as_one_table(lookups.squad_outlook(wh, biggest_squad(wh, NEXT), NEXT, PREV))
 
 
 # Warehouse --------------------------------------------------------------------------

@@ -309,12 +309,24 @@ def role_outlook(wh: Warehouse, team_code: str, season: str) -> dict[str, DataFr
     return {"vacated": vac, "stability": stability, "coaches": coaches, "status": prev}
 
 
+TRANSFER_STATUSES = {"new_to_competition", "moved", "stayed", "unsigned"}
+
+
 def require_rosters(wh: Warehouse, next_season: str) -> None:
     """Raise when no squad is announced for ``next_season`` (one bounded probe)."""
     if not wh.rosters.where(F.col("season_code") == next_season).limit(1).collect():
         raise QueryError(f"no announced rosters for {next_season}")
 
 
+def as_one_table(sections: dict[str, DataFrame]) -> DataFrame:
+    """The rows of all sections of an answer, named in ``section``; columns that a section lacks are missing there."""
+    tables = [df.select(F.lit(name).alias("section"), "*") for name, df in sections.items()]
+    whole = tables[0]
+    for part in tables[1:]:
+        whole = whole.unionByName(part, allowMissingColumns=True)
+    return whole
+
+
 def transfer_report(
     wh: Warehouse,
     next_season: str,
@@ -324,9 +336,21 @@ def transfer_report(
     min_classic: float | None = None,
     limit: int = 60,
 ) -> DataFrame:
-    """Transfers with one status, optionally involving one club, above a form floor."""
+    """Transfers with one status, optionally involving one club, above a form floor.
+
+    The status ``unsigned`` lists last season's players on no announced squad
+    instead, by their last club.
+    """
+    if status not in TRANSFER_STATUSES:
+        raise QueryError(f"status must be one of {sorted(TRANSFER_STATUSES)}, not {status!r}")
     require_rosters(wh, next_season)
-    t = R.transfers(wh.rosters, wh.spells, wh.fantasy_points_game, prev, next_season).where(F.col("status") == status)
+    if status == "unsigned":
+        left = R.unsigned_players(wh.rosters, wh.spells, wh.fantasy_points_game, wh.players, prev, next_season)
+        t = left.withColumnRenamed("last_team_code", "previous_team_code").withColumns(
+            {"team_code": F.lit(None).cast("string"), "status": F.lit(status)}
+        )
+    else:
+        t = R.transfers(wh.rosters, wh.spells, wh.fantasy_points_game, prev, next_season).where(F.col("status") == status)
     if team_code is not None:
         t = t.where((F.col("team_code") == team_code) | (F.col("previous_team_code") == team_code))
     if min_classic is not None:
@@ -339,9 +363,13 @@ def transfer_report(
 
 
 def unsigned_report(wh: Warehouse, next_season: str, prev: str) -> DataFrame:
-    """Unsigned players with any availability note attached."""
+    """Players of last season on no announced squad, with the status and note of each correction recorded for them.
+
+    Raises when no squad is announced: not loaded does not mean unsigned.
+    """
+    require_rosters(wh, next_season)
     u = R.unsigned_players(wh.rosters, wh.spells, wh.fantasy_points_game, wh.players, prev, next_season)
-    notes = wh.resolved_overrides.select("person_code", F.col("status").alias("override_status"), "note")
+    notes = wh.resolved_overrides.select("person_code", F.col("status").alias("known_status"), F.col("note").alias("known_note"))
     return u.join(notes, "person_code", "left").orderBy(F.col("form_classic").desc_nulls_last(), "person_code")
 
 
@@ -423,8 +451,6 @@ def season_game_counts(wh: Warehouse) -> DataFrame:
 
 
 # Minute-pressure adjustment of the draft board.
-HIGH_PRESSURE = 1.25
-LOW_PRESSURE = 0.89
 HIGH_PRESSURE_PENALTY = 2.8
 
 
@@ -466,9 +492,7 @@ def adjusted_draft_board(
         F.col("team_code").alias("_club"), F.col("position").alias("_position"), "pressure"
     ).distinct()
     same = (F.col("team_code") == F.col("_club")) & F.col("position").eqNullSafe(F.col("_position"))
-    band = (
-        F.when(F.col("pressure") >= HIGH_PRESSURE, "high").when(F.col("pressure") <= LOW_PRESSURE, "low").otherwise("normal")
-    )
+    band = R.pressure_band()
     adjusted = F.col("value_per_game") - F.when(band == "high", HIGH_PRESSURE_PENALTY).otherwise(0.0)
     return (
         rows.join(at_club, same, "left")

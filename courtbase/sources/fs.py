@@ -24,6 +24,12 @@ def child_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create a folder and those above it, on the file system that Spark resolves ``path`` to."""
+    fs, p = _fs_path(spark, path)
+    fs.mkdirs(p)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write (or replace) a small text file."""
     fs, p = _fs_path(spark, path)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from zlib import crc32
 
 import pandas as pd
 import pyarrow as pa
@@ -21,11 +22,12 @@ from courtbase.llm.common import raw_bytes, saved, slices
 
 #: A span has at least so many sentences and words.
 SENTENCES, SPAN_WORDS = 2, 20
-#: A longer sentence counts as several.
-LONG_SENTENCE = 16
+#: A sentence of more words is cut after every word whose checksum this many divide, and at the latest after so many words.
+#: The words decide, not their place, so a passage is cut alike wherever in a sentence it was pasted.
+LONG_SENTENCE, CUT, LONGEST_PART = 20, 10, 64
 #: Where sentences end: after a stop, at a line break, and before a capital without a stop, as where text was pasted in.
 BREAK = re.compile(r"(?<=[.!?…])[ \t]+|\s*\n\s*|(?<=[a-zß-öø-ÿ,;])[ \t]+(?=[A-ZÀ-ÖØ-Þ])")
-PART = re.compile(rf"(?:\S+\s*){{1,{LONG_SENTENCE}}}")
+WORD = re.compile(r"(\S+)\s*")
 
 
 def sentences(text: str) -> list[tuple[int, int, int, bytes]]:
@@ -38,9 +40,12 @@ def sentences(text: str) -> list[tuple[int, int, int, bytes]]:
             if words:
                 found.append((start, end, len(words), xxh3_128_digest(" ".join(words).lower())))
         else:
-            for m in PART.finditer(text, start, end):
-                part = m[0].split()
-                found.append((m.start(), m.end(), len(part), xxh3_128_digest(" ".join(part).lower())))
+            part = []
+            for m in WORD.finditer(text, start, end):
+                part.append(m[1].lower())
+                if crc32(part[-1].encode()) % CUT == 0 or len(part) == LONGEST_PART or m.end() == end:
+                    found.append((start, m.end(), len(part), xxh3_128_digest(" ".join(part))))
+                    start, part = m.end(), []
         start = end
     return found
 

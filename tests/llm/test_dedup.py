@@ -87,6 +87,17 @@ def test_passage_repeated_inside_one_text(spark):
     assert row.text == f"{passage}\n{prose(2)}\n{prose(3)}"
 
 
+def test_passage_pasted_into_the_middle_of_long_sentences(spark):
+    words = lambda seed, n: " ".join(re.findall(r"\w+", prose(seed, 400).lower())[:n])
+    passage = words(1, 90)
+    texts = [(i, f"{words(10 + i, 3 + 7 * i)} {passage} {words(20 + i, 11)}") for i in range(4)]
+    got = {r.row.doc_id: r.text for r in repeated_passages.mark_passages(table(spark, texts)).collect()}
+    assert got[0] == texts[0][1]
+    for i in (1, 2, 3):
+        assert len(texts[i][1].split()) - len(got[i].split()) >= 45
+        assert got[i].startswith(words(10 + i, 3))
+
+
 def test_line_runs_against_brute_force(spark):
     texts = [*ODD, (10, "a\nb\nc\nd"), (11, "x\na\nb\n\nc\ny"), (12, "b\nc\nd\nz\na\nb"), (13, "p\np\np\np\np\np\np"), (14, "a\nb\nc\nd"), (15, "c\na\nb")]
     got = {r.doc_id: r for r in line_runs.drop_repeated_lines(table(spark, texts)).collect()}

@@ -22,6 +22,8 @@ from courtbase.llm.common import raw_bytes, saved, slices
 
 #: A span has at least so many sentences and words.
 SENTENCES, SPAN_WORDS = 2, 20
+#: Bytes of a span's digest: even among 10^12 spans, two different ones that share theirs are next to impossible.
+SPAN_BYTES = 12
 #: A sentence of more words is cut after every word whose checksum this many divide, and at the latest after so many words.
 #: The words decide, not their place, so a passage is cut alike wherever in a sentence it was pasted.
 LONG_SENTENCE, CUT, LONGEST_PART = 20, 10, 64
@@ -59,7 +61,7 @@ def spans(found: list[tuple[int, int, int, bytes]], count: int, words: int) -> I
             last += 1
         if last - first < count or total < words:
             return
-        yield first, last, xxh3_128_digest(b"".join(x[3] for x in found[first:last]))
+        yield first, last, xxh3_128_digest(b"".join(x[3] for x in found[first:last]))[:SPAN_BYTES]
         total -= found[first][2]
 
 

@@ -1,25 +1,32 @@
 """Removing runs of lines that occur earlier in the corpus.
 
-Lines become integer ranks, and prefix doubling turns the ranks of short runs
-into ranks of longer ones: the rank of a run is the place of its two halves in
-one global sort. The ranks after the last doubling sort all suffixes by their
-first lines, and neighbours with the same rank, an interval of the suffix
-array with a long enough common prefix, start the same run of lines. Every
-start but the first in such an interval begins a later copy; starts on
-neighbouring lines belong to the same maximal run.
-
-Runs that occur once leave the computation at every doubling.
+Lines become integer ranks, and the ranks of short runs are turned into ranks
+of longer ones: the rank of a run is the place of its two overlapping parts in
+one global sort. The ranks of a length sort all suffixes by that many lines,
+and neighbours with the same rank, an interval of the suffix array with a long
+enough common prefix, start the same run of lines. Every start but the first
+in such an interval begins a later copy. Runs of a few lines count as copies
+too where they hold enough words.
+
+Runs that occur once leave the computation at every length.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from courtbase.llm.common import saved
 
-#: Lines that must be repeated in a row to count as a copy.
+#: Lines that must be repeated in a row to count as a copy, whatever they hold.
 MIN_LINES = 3
+#: Words that make a copy of fewer lines.
+MIN_WORDS = 20
+#: Scripts written without spaces: each character counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
 
 def _lines(text: str) -> Column:
@@ -45,38 +52,50 @@ def _ranked(runs: DataFrame, halves: list[str]) -> DataFrame:
     return saved(runs.join(places, halves).select("doc", "seq", F.col("place").alias("rank")), "line-runs")
 
 
+def _later(runs: DataFrame, length: int) -> DataFrame:
+    """Those of the ranked runs of ``length`` lines that repeat an earlier one."""
+    first_doc = runs.groupBy("rank").agg(F.min("doc.id").alias("first_id"))
+    first = (
+        runs.join(first_doc, "rank")
+        .where("doc.id = first_id")
+        .groupBy("rank")
+        .agg(F.min("first_id").alias("first_id"), F.min("seq").alias("first_seq"))
+    )
+    later = (F.col("doc.id") != F.col("first_id")) | (F.col("seq") >= F.col("first_seq") + length)
+    return runs.join(first, "rank").where(later).select("doc", "seq", F.lit(length).alias("length"))
+
+
 def later_copies(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Starts of line runs that repeat an earlier run, as ``starts`` per ``doc`` (``doc_id`` and a hash of the text).
+    """Runs of up to ``min_lines`` lines that repeat an earlier run, as ``copies`` per ``doc`` (``doc_id`` and a hash of the text).
 
-    Lines are numbered from 0 without the blank ones. The earliest run has the
-    smallest ``doc_id``, then the smallest line number. A run that overlaps
-    that first one is not a copy of it.
+    A copy is given by its first line ``seq`` and its ``length``; of several
+    copies that start on a line, the longest. Lines are numbered from 0 without
+    the blank ones. The earliest run has the smallest ``doc_id``, then the
+    smallest line number. A run that overlaps that first one is not a copy of
+    it.
     """
     lines = (
         docs.select(_document().alias("doc"), _lines("text").alias("lines"))
         .withColumn("filled", _filled("lines"))
-        .where((F.size("filled") >= min_lines) & F.col("doc.id").isNotNull())
+        .where((F.size("filled") > 0) & F.col("doc.id").isNotNull())
         .select(
             "doc",
             F.posexplode(F.transform("filled", lambda i: F.unhex(F.md5(F.get("lines", i))))).alias("seq", "line"),
         )
     )
-    runs, length = _ranked(lines, ["line"]), 1
-    while length < min_lines:
-        step = min(length, min_lines - length)
-        ahead = Window.partitionBy("doc").orderBy("seq").rangeBetween(step, step)
-        runs = runs.withColumn("next", F.first("rank").over(ahead)).where("next IS NOT NULL")
-        runs, length = _ranked(runs, ["rank", "next"]), length + step
-    first_doc = runs.groupBy("rank").agg(F.min("doc.id").alias("first_id"))
-    first = (
-        runs.join(first_doc, "rank")
-        .where("doc.id = first_id")
-        .groupBy("rank")
-        .agg(F.min("first_id").alias("first_id"), F.min("seq").alias("first_seq"))
-    )
-    later = (F.col("doc.id") != F.col("first_id")) | (F.col("seq") >= F.col("first_seq") + min_lines)
+    runs = _ranked(lines, ["line"])
+    copies = [_later(runs, 1)]
+    for length in range(2, min_lines + 1):
+        ahead = Window.partitionBy("doc").orderBy("seq").rangeBetween(1, 1)
+        longer = runs.withColumn("next", F.first("rank").over(ahead)).where("next IS NOT NULL")
+        runs = _ranked(longer, ["rank", "next"])
+        copies.append(_later(runs, length))
     return (
-        runs.join(first, "rank").where(later).groupBy("doc").agg(F.array_sort(F.collect_set("seq")).alias("starts"))
+        reduce(DataFrame.union, copies)
+        .groupBy("doc", "seq")
+        .agg(F.max("length").alias("length"))
+        .groupBy("doc")
+        .agg(F.array_sort(F.collect_list(F.struct("seq", "length"))).alias("copies"))
     )
 
 
@@ -84,31 +103,44 @@ def _document() -> Column:
     return F.struct(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """Delete later copies of runs of at least ``min_lines`` lines: ``doc_id``, the cleaned ``text`` and what went.
+def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words: int = MIN_WORDS) -> DataFrame:
+    """Delete later copies of line runs: ``doc_id``, the cleaned ``text`` and what went.
+
+    Runs of at least ``min_lines`` lines are deleted, and shorter ones of at
+    least ``min_words`` words, so a short document that is a whole copy is left
+    empty.
 
     ``n_lines`` counts all lines of the given text, ``n_removed`` those
     deleted, and ``removed_runs`` lists each maximal repeated run by its first
-    line (from 0, blank lines not counted) and length. Blank lines never match
-    and stay.
+    line (from 0, blank lines not counted) and length; such runs may overlap.
+    Blank lines never match and stay.
 
     A missing text stays missing, with one (empty) line. Rows that repeat a
     ``doc_id`` and its text are one document, so they are not copies of each
     other; rows without a ``doc_id`` stay as they are and are not searched. An
     empty table gives no rows.
     """
-    starts = later_copies(docs, min_lines).select(F.col("doc").alias("found"), "starts")
+    found = later_copies(docs, min_lines).select(F.col("doc").alias("found"), F.col("copies").alias("all_copies"))
     none = F.array().cast("array<int>")
+    words = lambda c: F.regexp_count(
+        F.array_join(F.transform(F.slice("filled", c["seq"] + 1, c["length"]), lambda i: F.get("lines", i)), "\n"), F.lit(WORD)
+    )
+    counted = F.filter("all_copies", lambda c: (c["length"] == min_lines) | (words(c) >= min_words))
     covered = F.array_distinct(
-        F.flatten(F.transform("starts", lambda s: F.sequence(s, s + F.lit(min_lines - 1))))
+        F.flatten(F.transform("copies", lambda c: F.sequence(c["seq"], c["seq"] + c["length"] - 1)))
     )
-    begins = F.array_except("starts", F.transform("starts", lambda s: s + 1))
-    ends = F.array_except("starts", F.transform("starts", lambda s: s - 1))
+    starts = F.transform(F.filter("copies", lambda c: c["length"] == min_lines), lambda c: c["seq"])
+    begins = F.array_except(starts, F.transform(starts, lambda s: s + 1))
+    ends = F.array_except(starts, F.transform(starts, lambda s: s - 1))
+    run = lambda first, length: F.struct(first.alias("first_line"), length.alias("length"))
+    longer_before = lambda c: F.exists("copies", lambda b: (b["seq"] == c["seq"] - 1) & (b["length"] > c["length"]))
+    short = F.filter("copies", lambda c: (c["length"] < min_lines) & ~longer_before(c))
     return (
         docs.select("doc_id", "text", _document().alias("doc"))
-        .join(starts, F.col("doc") == F.col("found"), "left")
+        .join(found, F.col("doc") == F.col("found"), "left")
         .withColumn("lines", _lines("text"))
-        .withColumn("filled", F.when(F.col("starts").isNotNull(), _filled("lines")))
+        .withColumn("filled", F.when(F.col("all_copies").isNotNull(), _filled("lines")))
+        .withColumn("copies", counted)
         .withColumn("removed", F.coalesce(F.transform(covered, lambda s: F.get("filled", s)), none))
         .select(
             "doc_id",
@@ -126,8 +158,11 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES) -> DataFram
             F.size("lines").cast("long").alias("n_lines"),
             F.size("removed").cast("long").alias("n_removed"),
             F.coalesce(
-                F.zip_with(
-                    begins, ends, lambda b, e: F.struct(b.alias("first_line"), (e - b + min_lines).alias("length"))
+                F.array_sort(
+                    F.concat(
+                        F.zip_with(begins, ends, lambda b, e: run(b, e - b + min_lines)),
+                        F.transform(short, lambda c: run(c["seq"], c["length"])),
+                    )
                 ),
                 F.array().cast("array<struct<first_line:int,length:int>>"),
             ).alias("removed_runs"),

@@ -116,6 +116,27 @@ def test_line_runs_against_brute_force(spark):
     assert [tuple(r) for r in got[14].removed_runs] == [(0, 4)]
 
 
+def test_short_line_runs_of_many_words(spark):
+    long, other, half, rest = prose(1, 25), prose(2, 30), "one two three four five six seven eight nine ten", prose(3, 10)
+    texts = [
+        (1, long),
+        (2, long),
+        (3, f"x\n{long}\n\ny"),
+        (4, f"{half}\n{rest}\nz"),
+        (5, f"{half}\n\n{rest}"),
+        (6, half),
+        (7, f"{other}\n{other}"),
+        (8, "中文字" * 10),
+        (9, "中文字" * 10 + "\nw"),
+        (10, f"{rest}\n{half}"),
+    ]
+    got = {r.doc_id: r for r in line_runs.drop_repeated_lines(table(spark, texts)).collect()}
+    left = {2: "", 3: "x\n\ny", 5: "", 7: other, 9: "w"}
+    assert {i: got[i].text for i, _ in texts} == dict(texts) | left
+    runs = {i: [tuple(x) for x in got[i].removed_runs] for i, _ in texts if got[i].removed_runs}
+    assert runs == {2: [(0, 1)], 3: [(1, 1)], 5: [(0, 2)], 7: [(1, 1)], 9: [(0, 1)]}
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_copies.mark_copies, near_copies.near_copy_groups, repeated_passages.mark_passages, line_runs.drop_repeated_lines],

@@ -25,7 +25,7 @@ from courtbase.llm.common import saved
 REVISIT_BYTES = 1000
 #: Bytes of an archive that one task reads.
 RANGE_BYTES = 32 << 20
-#: A record's header is taken to be shorter than this.
+#: Bytes of a record first read for its header; a longer header is read on to its end.
 HEADER_BYTES = 64 << 10
 #: Bytes read at once when searching.
 BLOCK_BYTES = 4 << 20
@@ -105,9 +105,14 @@ def _headers(block: bytes) -> dict[bytes, bytes]:
 
 def _successor(file: pa.NativeFile, at: int) -> int | None:
     """Where the record after the one at ``at`` starts; None if no whole record starts there."""
-    head = file.read_at(min(HEADER_BYTES, file.size() - at), at)
-    size = head.find(b"\r\n\r\n") + 4
-    length = _headers(head[: size - 4]).get(b"content-length", b"") if START.match(head) and size > 3 else b""
+    left = file.size() - at
+    head = file.read_at(min(HEADER_BYTES, left), at)
+    if not START.match(head):
+        return None
+    while (blank := head.find(b"\r\n\r\n")) < 0 and len(head) < left:
+        head += file.read_at(min(len(head), left - len(head)), at + len(head))
+    size = blank + 4
+    length = _headers(head[:blank]).get(b"content-length", b"") if blank >= 0 else b""
     if not length.isdigit():
         return None
     end = at + size + int(length)

@@ -41,5 +41,15 @@ def test_revisits_and_odd_pages(spark):
     assert found["<urn:page:1>"].payload_digest == hashlib.sha1(long.encode()).hexdigest()
 
 
+def test_pages_after_one_with_a_long_url(spark):
+    urls = ["a", "data:text/plain," + "x" * (64 << 10), "b", "data:text/plain," + "y" * 300_000, "c"]
+    rows = [(i, url, f"<p>{i}</p>") for i, url in enumerate(urls)]
+    for range_bytes in (50_000, 1 << 20):
+        found = read_back(spark, rows, range_bytes)
+        assert {k: (r.target_uri, r.payload) for k, r in found.items()} == {
+            f"<urn:page:{i}>": (url, html.encode()) for i, url, html in rows
+        }
+
+
 def test_no_pages(spark):
     assert read_back(spark, [], 1000) == {}

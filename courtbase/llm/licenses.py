@@ -1,9 +1,10 @@
 """Finding licence statements by ordered signature rules.
 
-Each rule is a regular expression for one way to state one licence, with two
-keywords: a cue, such as "licen", and a word of the licence's name. Most texts
-hold no cue and are done after a plain search for them; on the others only
-rules run whose cue and name both occur. Overlapping detections are resolved by containment: one that lies
+Each rule is a regular expression for one way to state one licence, with the
+words that every match of it contains: a cue, such as "licen", and words of the
+licence's name. They are searched for one by one, as any white space may stand
+between them. Most texts hold no cue and are done after a plain search; on the
+others only rules run whose cue and name both occur. Overlapping detections are resolved by containment: one that lies
 inside another says less and is dropped, and of two at the same place the rule
 with the smaller priority number stays.
 """
@@ -26,7 +27,7 @@ PHRASES = {
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
-#: Label, keyword, and how the licence's name is written.
+#: Label, keywords, and how the licence's name is written.
 NAMES = [
     ("mit", "mit", r"mit(?:/x11)?"),
     ("mit", "expat", r"expat"),
@@ -55,10 +56,10 @@ NAMES = [
     ("artistic-2", "artistic", r"artistic license,? (?:version |v)?2(?:\.0)?"),
     ("bsl-1", "boost", r"boost software license"),
     ("cc0-1", "cc0", r"cc0(?: 1\.0)?"),
-    ("cc-by", "attribution", r"creative commons attribution(?: [1-4]\.[0-9])?(?! ?-)"),
-    ("cc-by-sa", "sharealike", r"creative commons attribution[- ]share ?alike(?: [1-4]\.[0-9])?"),
-    ("cc-by-nc", "noncommercial", r"creative commons attribution[- ]non-?commercial(?! ?-)(?: [1-4]\.[0-9])?"),
-    ("cc-by-nd", "noderiv", r"creative commons attribution[- ]no ?deriv(?:ative)?s(?: [1-4]\.[0-9])?"),
+    ("cc-by", "creative attribution", r"creative commons attribution(?: [1-4]\.[0-9])?(?! ?-)"),
+    ("cc-by-sa", "creative alike", r"creative commons attribution[- ]share ?alike(?: [1-4]\.[0-9])?"),
+    ("cc-by-nc", "creative commercial", r"creative commons attribution[- ]non-?commercial(?! ?-)(?: [1-4]\.[0-9])?"),
+    ("cc-by-nd", "creative deriv", r"creative commons attribution[- ]no ?deriv(?:ative)?s(?: [1-4]\.[0-9])?"),
     ("cc-by", "cc", r"cc[- ]by(?![- ][ns])(?:[- ][1-4]\.[0-9])?"),
     ("cc-by-sa", "cc", r"cc[- ]by[- ]sa(?:[- ][1-4]\.[0-9])?"),
     ("cc-by-nc", "cc", r"cc[- ]by[- ]nc(?![- ][ns])(?:[- ][1-4]\.[0-9])?"),
@@ -72,7 +73,7 @@ NAMES = [
 STATEMENTS = [
     ("spdx", r"spdx-license-identifier: ?{}", 1.0),
     ("licen", r"(?:re)?licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.95),
-    (" under ", r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.9),
+    ("under", r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.9),
     ("subject to", r"subject to (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.85),
     ("governed by", r"governed by (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.85),
     ("licen", r"licen[sc]e ?: ?{}", 0.85),
@@ -114,6 +115,11 @@ def _phrases() -> dict[str, str]:
     }
 
 
+def _holds(text: Column, words: str) -> Column:
+    """Whether each of the words occurs, in any place."""
+    return reduce(and_, (text.contains(word) for word in words.split()), F.lit(True))
+
+
 def _n_words(text: Column) -> Column:
     marked = F.regexp_replace(text, f"{WORD}+", "x")  # only gaps and one letter a word are left
     return (F.octet_length(marked) - F.octet_length(F.replace(marked, F.lit("x"), F.lit("")))).cast("long")
@@ -181,15 +187,14 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     fields = ("priority", "label", "cue", "keyword", "expression", "score")
     literal = F.array(*(F.struct(*(F.lit(v).alias(k) for k, v in zip(fields, rule, strict=True))) for rule in rules))
     text, lower = F.col("body"), F.col("lower")
-    named = F.array_compact(
-        F.array(*(F.when(lower.contains(k), F.lit(k)) for k in sorted({rule[3] for rule in rules})))
+    held = lambda field: F.array_compact(
+        F.array(*(F.when(_holds(lower, k), F.lit(k)) for k in sorted({rule[field] for rule in rules})))
     )
-    usable = F.filter(literal, lambda r: F.array_contains("named", r["keyword"]) & F.contains(lower, r["cue"]))
+    usable = F.filter(literal, lambda r: F.array_contains("named", r["keyword"]) & F.array_contains("cues", r["cue"]))
     found = F.flatten(F.transform(usable, lambda r: _detections(text, r)))
     no_labels = F.array().cast("array<string>")
     base = F.array_compact(F.array(*(F.when(text.rlike(e), F.lit(label)) for label, e in phrases.items())))
-    all_words = [reduce(and_, (lower.contains(word) for word in phrase.split())) for phrase in PHRASES]
-    has_cue = reduce(or_, (lower.contains(cue) for cue in sorted({rule[2] for rule in rules})))
+    all_words = [_holds(lower, phrase) for phrase in PHRASES]
     has_base = F.col("n_base") > 0
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("body"))
@@ -198,7 +203,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
             "n_base", F.when(reduce(or_, all_words), F.regexp_count(text, F.lit(anyone))).otherwise(0).cast("long")
         )
         .withColumn("base", F.when(has_base, F.array_sort(base)).otherwise(no_labels))
-        .withColumn("named", F.when(has_cue, named))
+        .withColumn("cues", held(2))
+        .withColumn("named", F.when(F.size("cues") > 0, held(3)))
         .withColumn("signed", F.when(F.size("named") > 0, _resolved(found)))
         .select(
             "doc_id",

@@ -1,4 +1,5 @@
 import os
+import re
 
 import numpy as np
 import pytest
@@ -73,6 +74,40 @@ def test_licence_phrases_and_rules(spark):
     assert licenses.scan_licenses(table(spark, [])).count() == 0
 
 
+def written(parsed, most):
+    """A text that a parsed expression matches, with every optional part or none, and line breaks for white space."""
+    out = ""
+    for kind, arg in parsed:
+        kind = str(kind)
+        if kind == "LITERAL":
+            out += chr(arg)
+        elif kind == "IN":
+            first, value = arg[-1 if most else 0]
+            out += {"LITERAL": lambda: chr(value), "RANGE": lambda: chr(value[0]), "CATEGORY": lambda: "\n"}[str(first)]()
+        elif kind == "MAX_REPEAT":
+            out += written(arg[2], most) * max(arg[0], int(most))
+        elif kind == "SUBPATTERN":
+            out += written(arg[-1], most)
+        elif kind == "BRANCH":
+            out += written(arg[1][-1 if most else 0], most)
+        else:
+            assert kind == "ASSERT_NOT"
+    return out
+
+
+def test_every_licence_rule_runs_where_it_matches(spark, monkeypatch):
+    rules = licenses.signature_rules()
+    texts = [written(re._parser.parse(rule[4]), most) for rule in rules for most in (False, True)]
+    assert all(re.search(rule[4], texts[2 * i + k]) for i, rule in enumerate(rules) for k in (0, 1))
+    texts += ["licensed under the GNU General\nPublic License, version 3", "licensed under Creative Commons Attribution Non-Commercial 4.0"]
+    docs = table(spark, texts).repartition(4)
+    found = {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()}
+    assert all(labels for labels, _ in found.values())
+    assert [found[len(texts) - 2][0], found[len(texts) - 1][0]] == ["gpl-3", "cc-by-nc"]
+    monkeypatch.setattr(licenses, "signature_rules", lambda: [(i, label, "", "", e, score) for i, label, _, _, e, score in rules])
+    assert {r.doc_id: (r.labels, r.score) for r in licenses.scan_licenses(docs).collect()} == found
+
+
 def test_statistics_by_hand():
     text = "a b# c\na b# c\n\na b# c \né|é"
     assert outliers.statistics(text.encode()) == (10, 15, 4, 1, 9)

@@ -26,7 +26,7 @@ from courtbase.llm.common import raw_bytes, saved, slices
 MIN_WORDS = 50
 SYMBOLS = b"#*$%&|<>"
 STATISTICS = (
-    "doc_id long, lang string, source string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+    "doc_id long, lang string, source string, text_hash long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
     "n_repeat_words long"
 )
 #: Documents of one source in a block, about.
@@ -67,10 +67,11 @@ def measure(docs: DataFrame) -> DataFrame:
             if found:
                 columns = [pa.array(x, pa.int64()) for x in zip(*found, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [*batch.select(["doc_id", "lang", "source"]).columns, *columns], [x.split()[0] for x in STATISTICS.split(", ")]
+                    [*batch.select(["doc_id", "lang", "source", "text_hash"]).columns, *columns], [x.split()[0] for x in STATISTICS.split(", ")]
                 )
 
-    return docs.select(F.col("doc_id").cast("long"), "lang", "source", "text").mapInArrow(count, STATISTICS)
+    text_hash = F.xxhash64("text").alias("text_hash")
+    return docs.select(F.col("doc_id").cast("long"), "lang", "source", text_hash, "text").mapInArrow(count, STATISTICS)
 
 
 def vector() -> dict[str, Column]:
@@ -178,7 +179,10 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 
 
 def drop_outliers(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
-    """``docs`` without the documents that ``judge`` rejects."""
-    gone = saved(judge(docs, cutoff).where("NOT kept").select(F.col("doc_id").alias("gone")).distinct(), "rejected")
-    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").alias("id"))
-    return rows.join(gone, F.col("id").eqNullSafe(F.col("gone")), "left_anti").select("row.*")
+    """``docs`` without the rows that ``judge`` rejects; others with the same ``doc_id``, or also without one, stay."""
+    keys = ["doc_id", "lang", "source", "text_hash"]
+    gone = judge(docs, cutoff).where("NOT kept").select(*(F.col(k).alias(f"gone_{k}") for k in keys)).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64("text").alias("text_hash"))
+    own = {k: F.col("text_hash") if k == "text_hash" else F.col("row")[k] for k in keys}
+    same = [v.eqNullSafe(F.col(f"gone_{k}")) for k, v in own.items()]
+    return rows.join(saved(gone, "rejected"), same, "left_anti").select("row.*")

@@ -97,7 +97,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def ordinary_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether the quality rules keep it."""
     judged = outliers.judge(table(spark, folder, "documents"))
-    return judged.drop("lang", "source")
+    return judged.drop("lang", "source", "text_hash")
 
 
 def target_like_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -133,6 +133,13 @@ def test_junk_goes_and_ordinary_text_stays(spark):
     assert left.count() == 150 and left.columns == table(spark, []).columns
 
 
+def test_only_the_rejected_rows_go(spark):
+    junk = [" ".join(f"{w}$%" for w in prose(i).split()) for i in (1, 2)]
+    clean = [(100 + i, prose(i, 80 + i)) for i in range(100)] + [(None, prose(200)), (7, prose(201))]
+    left = outliers.drop_outliers(table(spark, [*clean, (None, junk[0]), (None, None), (7, junk[1]), (7, "short")]))
+    assert {(r.doc_id, r.text) for r in left.collect()} == set(clean)
+
+
 def test_resampling_prefers_the_target(spark):
     """Held-out documents of the target's kind are drawn, others are not."""
     fruit = [(i, "apple pear plum fig " * (5 + i % 3)) for i in range(60)]

@@ -111,9 +111,11 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = MIN_LINES, min_words:
     empty.
 
     ``n_lines`` counts all lines of the given text, ``n_removed`` those
-    deleted, and ``removed_runs`` lists each maximal repeated run by its first
-    line (from 0, blank lines not counted) and length; such runs may overlap.
-    Blank lines never match and stay.
+    deleted, and ``removed_runs`` lists the repeated runs by first line (from 0,
+    blank lines not counted) and length. Copies of ``min_lines`` lines that
+    start on neighbouring lines are one run, even if they repeat different
+    documents; shorter runs may overlap others. Blank lines never match and
+    stay.
 
     A missing text stays missing, with one (empty) line. Rows that repeat a
     ``doc_id`` and its text are one document, so they are not copies of each

@@ -49,9 +49,9 @@ NAMES = [
     ("agpl-3", "affero", r"gnu affero general public license,? (?:version |v)3(?:\.0)?"),
     ("agpl-3", "agpl", r"(?:gnu )?agpl ?-?(?:version |v)?3(?:\.0)?"),
     ("mpl-1.1", "mozilla", r"mozilla public license,? (?:version |v)1\.1"),
-    ("mpl-2", "mozilla", r"mozilla public license,? (?:version |v)2(?:\.0)?"),
+    ("mpl-2", "mozilla", r"mozilla public license,? (?:version |v\.? ?)2(?:\.0)?"),
     ("epl-1", "eclipse", r"eclipse public license,? (?:- )?(?:version |v)1(?:\.0)?"),
-    ("epl-2", "eclipse", r"eclipse public license,? (?:- )?(?:version |v)2(?:\.0)?"),
+    ("epl-2", "eclipse", r"eclipse public license,? (?:- )?(?:version |v\.? ?)?2(?:\.0)?"),
     ("cddl-1", "distribution license", r"common development and distribution license"),
     ("artistic-2", "artistic", r"artistic license,? (?:version |v)?2(?:\.0)?"),
     ("bsl-1", "boost", r"boost software license"),
@@ -65,6 +65,7 @@ NAMES = [
     ("cc-by-nc", "cc", r"cc[- ]by[- ]nc(?![- ][ns])(?:[- ][1-4]\.[0-9])?"),
     ("cc-by-nd", "cc", r"cc[- ]by[- ]nd(?:[- ][1-4]\.[0-9])?"),
     ("cc-by-nc-sa", "cc", r"cc[- ]by[- ]nc[- ]sa(?:[- ][1-4]\.[0-9])?"),
+    ("cc-by-nc-sa", "creative commercial alike", r"creative commons attribution[- ]non-?commercial[- ]share ?alike(?: [1-4]\.[0-9])?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("ofl-1.1", "open font", r"sil open font license"),
@@ -72,12 +73,12 @@ NAMES = [
 #: The cue, how a text refers to a licence by name ({}), and how sure that makes it; the order is the priority.
 STATEMENTS = [
     ("spdx", r"spdx-license-identifier: ?{}", 1.0),
-    ("licen", r"(?:re)?licen[sc]ed (?:to you )?under (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.95),
-    ("under", r"(?:released|distributed|available|published|provided) under (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.9),
-    ("subject to", r"subject to (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.85),
-    ("governed by", r"governed by (?:the )?(?:terms of (?:the )?)?{}(?: licen[sc]e)?", 0.85),
+    ("licen", r"(?:re)?licen[sc]ed (?:to you )?under:? (?:(?:the|an?) )?(?:terms of (?:(?:the|an?) )?)?{}(?: licen[sc]e)?", 0.95),
+    ("under", r"(?:released|distributed|available|published|provided) under (?:(?:the|an?) )?(?:terms of (?:(?:the|an?) )?)?{}(?: licen[sc]e)?", 0.9),
+    ("subject to", r"subject to (?:(?:the|an?) )?(?:terms of (?:(?:the|an?) )?)?{}(?: licen[sc]e)?", 0.85),
+    ("governed by", r"governed by (?:(?:the|an?) )?(?:terms of (?:(?:the|an?) )?)?{}(?: licen[sc]e)?", 0.85),
     ("licen", r"licen[sc]e ?: ?{}", 0.85),
-    ("licen", r"under (?:the )?{}(?: licen[sc]e)", 0.8),
+    ("licen", r"under (?:(?:the|an?) )?{}(?: licen[sc]e)", 0.8),
     ("licen", r"{} licen[sc]e", 0.6),
 ]
 #: Sentences that identify a licence without its name.
@@ -87,6 +88,15 @@ SENTENCES = [
     ("bsd-2-clause", "redistributions", r"redistributions in binary form must reproduce the above copyright notice", 0.7),
     ("bsd-3-clause", "endorse", r"may be used to endorse or promote products derived from", 0.8),
     ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain", 0.95),
+    ("gpl-2", "general published", r"gnu general public license,? as published by the free software foundation[,;:]? (?:either )?version 2", 0.95),
+    ("gpl-3", "general published", r"gnu general public license,? as published by the free software foundation[,;:]? (?:either )?version 3", 0.95),
+    ("lgpl-2.1", "lesser published", r"gnu lesser general public license,? as published by the free software foundation[,;:]? (?:either )?version 2\.1", 0.95),
+    ("lgpl-3", "lesser published", r"gnu lesser general public license,? as published by the free software foundation[,;:]? (?:either )?version 3", 0.95),
+    ("agpl-3", "affero published", r"gnu affero general public license,? as published by the free software foundation[,;:]? (?:either )?version 3", 0.95),
+    ("bsd-4-clause", "advertising acknowledg", r"all advertising materials mentioning features or use of this software must display the following acknowledge?ment", 0.8),
+    ("zlib", "altered misrepresented", r"altered source versions must be plainly marked as such, and must not be misrepresented as being the original software", 0.95),
+    ("cc0-1", "waived neighbo", r"waived all copyright and related or neighbou?ring rights", 0.9),
+    ("wtfpl", "fuck", r"do what the fuck you want to public license", 0.95),
     ("proprietary", "all rights reserved", r"all rights reserved", 0.3),
 ]
 #: What a phrase from PHRASES alone is worth.

@@ -74,6 +74,50 @@ def test_licence_phrases_and_rules(spark):
     assert licenses.scan_licenses(table(spark, [])).count() == 0
 
 
+#: How the licences' publishers word the notice to put on a work.
+NOTICES = {
+    "mit": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
+    "apache-1.1": "This software is published under the terms of the Apache Software License version 1.1, a copy of which",
+    "apache-2": 'Licensed under the Apache License, Version 2.0 (the "License");',
+    "bsd-2-clause": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions",
+    "bsd-3-clause": "its contributors may be used to endorse or promote products derived from this software",
+    "bsd-4-clause": "All advertising materials mentioning features or use of this software must display the following acknowledgement:",
+    "isc": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    "zlib": "Altered source versions must be plainly marked as such, and must not be\nmisrepresented as being the original software.",
+    "gpl-2": "under the terms of the GNU General Public License\nas published by the Free Software Foundation; either version 2\nof the License",
+    "gpl-3": "under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License",
+    "lgpl-2.1": "the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License",
+    "lgpl-3": "the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "agpl-3": "the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License",
+    "mpl-1.1": "The contents of this file are subject to the Mozilla Public License Version 1.1",
+    "mpl-2": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0.",
+    "epl-1": "are made available under the terms of the Eclipse Public License v1.0",
+    "epl-2": "are made available under the terms of the Eclipse Public License 2.0",
+    "cddl-1": "subject to the terms of the\nCommon Development and Distribution License",
+    "artistic-2": "This is free software, licensed under: The Artistic License 2.0",
+    "bsl-1": "Distributed under the Boost Software License, Version 1.0.",
+    "cc0-1": "has waived all copyright and related or neighboring rights to this work",
+    "unlicense": "This is free and unencumbered software released into the public domain.",
+    "wtfpl": "the terms of the Do What The Fuck You Want To Public License, Version 2",
+    "ofl-1.1": "This Font Software is licensed under the SIL Open Font License, Version 1.1.",
+} | {
+    label: f"This work is licensed under a Creative Commons {name} 4.0 International License."
+    for label, name in {
+        "cc-by": "Attribution",
+        "cc-by-sa": "Attribution-ShareAlike",
+        "cc-by-nc": "Attribution-NonCommercial",
+        "cc-by-nd": "Attribution-NoDerivatives",
+        "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    }.items()
+}
+
+
+def test_published_notices(spark):
+    assert set(NOTICES) == {label for label, _, _ in licenses.NAMES}
+    got = licenses.scan_licenses(table(spark, list(NOTICES.values()) + ["released under an MIT license"])).collect()
+    assert {r.doc_id: r.labels for r in got} == dict(enumerate([*NOTICES, "mit"]))
+
+
 def written(parsed, most):
     """A text that a parsed expression matches, with every optional part or none, and line breaks for white space."""
     out = ""

@@ -22,6 +22,7 @@ from courtbase.llm import (
     piece_offsets,
     repeated_passages,
     resampling,
+    simhash,
 )
 from courtbase.llm.common import working_path
 
@@ -78,6 +79,11 @@ def near_copies_grouped(spark: SparkSession, folder: str) -> DataFrame:
     return near_copies.near_copy_groups(table(spark, folder, "documents"), width=2, percent=80)
 
 
+def similar_fingerprints_grouped(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, its fingerprint and the group that fingerprints differing in at most two bits link it to."""
+    return simhash.similar_fingerprint_groups(table(spark, folder, "documents"))
+
+
 def repeated_passages_dropped(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that an earlier one holds."""
     docs = table(spark, folder, "documents").select("doc_id", "text")

@@ -13,6 +13,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -103,19 +104,35 @@ def _headers(block: bytes) -> dict[bytes, bytes]:
     return {name.strip().lower(): value.strip() for name, _, value in pairs}
 
 
-def _successor(file: pa.NativeFile, at: int) -> int | None:
-    """Where the record after the one at ``at`` starts; None if no whole record starts there."""
-    left = file.size() - at
+class Header(NamedTuple):
+    """The text from a record's first line to the next blank line; ``end`` is None if there is none."""
+
+    start: int
+    end: int | None
+    length: bytes | None
+
+
+def _header(file: pa.NativeFile, at: int, later: Header | None = None) -> Header | None:
+    """The header that starts at ``at``, if any; where it runs into ``later``, that one's end is taken over, not read again."""
+    left = (later.start if later else file.size()) - at
     head = file.read_at(min(HEADER_BYTES, left), at)
     if not START.match(head):
         return None
     while (blank := head.find(b"\r\n\r\n")) < 0 and len(head) < left:
         head += file.read_at(min(len(head), left - len(head)), at + len(head))
-    size = blank + 4
-    length = _headers(head[:blank]).get(b"content-length", b"") if blank >= 0 else b""
-    if not length.isdigit():
+    if blank >= 0:
+        return Header(at, at + blank, _headers(head[:blank]).get(b"content-length"))
+    if not later:
+        return Header(at, None, None)
+    own = _headers(head + b"WARC/1.1").get(b"content-length")  # the last line goes on with the first of the later header
+    return Header(at, later.end, own if later.length is None else later.length)
+
+
+def _successor(file: pa.NativeFile, header: Header | None) -> int | None:
+    """Where the record after the one with this header starts; None if it is no whole record."""
+    if not header or header.end is None or not (header.length or b"").isdigit():
         return None
-    end = at + size + int(length)
+    end = header.end + 4 + int(header.length)
     return end + 4 if end + 4 <= file.size() and file.read_at(4, end) == b"\r\n\r\n" else None
 
 
@@ -135,8 +152,10 @@ def _exits(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             with _open(row["path"]) as file:
                 found = list(_candidates(file, row["first"], row["end"]))
                 leaves: dict[int, int | None] = {}
+                header = None
                 for at in reversed(found):
-                    following = _successor(file, at)
+                    header = _header(file, at, header)
+                    following = _successor(file, header)
                     leaves[at] = leaves.get(following) if following and following < row["end"] else following
             known = {at: out for at, out in leaves.items() if out is not None}
             yield pa.RecordBatch.from_arrays(
@@ -152,7 +171,7 @@ def _records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             with _open(row["path"]) as file:
                 at, rows, held = row["entry"], [], 0
-                while at < row["end"] and (following := _successor(file, at)):
+                while at < row["end"] and (following := _successor(file, _header(file, at))):
                     record = _record(row["path"], at, file.read_at(following - 4 - at, at))
                     rows.append(record)
                     held += len(record["payload"] or b"")

@@ -1,4 +1,5 @@
 import hashlib
+import random
 
 from courtbase.llm import archives
 from courtbase.llm.common import working_path
@@ -51,5 +52,27 @@ def test_pages_after_one_with_a_long_url(spark):
         }
 
 
+def test_headers_that_run_into_each_other(tmp_path):
+    # Text made up to look like many records without an end, in time that grows with its size.
+    draw = random.Random(2)
+    parts = ["WARC/1.1\r\n", "WARC/1.0\r\n", "Content-Length: 3", "Content-Length: 10\r\n", "\r\n", "\r\n\r\n", "abc", "x: y\r\n"]
+    texts = ["".join(draw.choices(parts, k=40)) for _ in range(300)]
+    for i, text in enumerate(texts):
+        path = tmp_path / str(i)
+        path.write_bytes(text.encode())
+        with archives._open(str(path)) as file:
+            header = None
+            for at in reversed(list(archives._candidates(file, 0, len(text)))):
+                header = archives._header(file, at, header)
+                alone = archives._header(file, at)
+                assert archives._successor(file, header) == archives._successor(file, alone)
+
+
+def test_a_page_of_false_headers(spark):
+    rows = [(1, "a", "WARC/1.1\r\n" * 100_000), (2, "b", "<p>")]
+    found = read_back(spark, rows, 1 << 20)
+    assert {k: r.payload.decode() for k, r in found.items()} == {f"<urn:page:{i}>": html for i, _, html in rows}
+
+
 def test_no_pages(spark):
     assert read_back(spark, [], 1000) == {}

@@ -39,7 +39,7 @@ class WordEncoder(dict):
         self.special = {t.content for t in self.tokenizer.get_added_tokens_decoder().values()}
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1] in ".," and word[:-1].isalpha():
+        if word[-1] in ".," and word[:-1].lower().isalpha():  # "İ" becomes a letter and a sign that joins what follows
             return self[word[:-1]] + self[word[-1]]
         ids = self._latin(word) if self._plain(word) else self.tokenizer.encode(word, add_special_tokens=False).ids
         found = struct.pack(f"<{len(ids)}I", *ids)

@@ -1,9 +1,11 @@
 import os
+import random
 import struct
 
 from tokenizers import Tokenizer
 
 from courtbase.llm import packing
+from courtbase.llm.word_pieces import WordEncoder
 from tests.llm.rows import ODD, prose, table
 
 
@@ -37,6 +39,15 @@ def test_every_id_lies_in_one_gapless_piece(spark):
     assert sorted(x for x in joined if x[0] != 4) == unique
 
 
+def test_ids_of_random_signs_are_the_tokenisers():
+    draw = random.Random(6)
+    signs = ["İ", "AL", "ß", "é", "e\u0301", ".", ",", " ", "'s", "12", "Σ", "ǅ", "字", "\x1c", "\n", "<|endoftext|>", "½", "ſ", "…"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(1, 7))) for _ in range(20_000)]
+    encoder, tokenizer = WordEncoder(vocabulary()), Tokenizer.from_file(vocabulary())
+    for text, expected in zip(texts, tokenizer.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert encoder.encode(text) == struct.pack(f"<{len(expected.ids)}I", *expected.ids), text
+
+
 def test_level_has_the_smallest_sum_of_squares():
     packer = packing.Packer(0, window=16)
     packer.counts[[3, 5, 8, 12]] = [2, 1, 3, 1]

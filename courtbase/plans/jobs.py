@@ -19,7 +19,8 @@ from courtbase import session
 from courtbase.operators import approx, identity, quality, studies
 from courtbase.operators import rosters as R
 from courtbase.plans import build, lookups
-from courtbase.sources import feeds, live, responses, schedule
+from courtbase.sources import feeds, live, pages, responses, schedule
+from courtbase.streaming import responses as arrivals
 from courtbase.warehouse import Warehouse
 
 PREV = "E2025"
@@ -105,6 +106,28 @@ def extract_spells(spark, source_dir):
     return responses.extract_spells(_chosen(spark, source_dir, "schedule_feeds"))
 
 
+def ingest_responses(spark, source_dir):
+    """Every response of the three fetch logs, taken in as a stream."""
+    wh = _wh(spark, source_dir)
+    work = session.fresh_dir(spark, "ingest_responses")
+    streams = [arrivals.table_stream(spark, wh.path(log), 8) for log in ("stat_feeds", "schedule_feeds", "live_feeds")]
+    return arrivals.ingest_responses(spark, streams, f"{work}/store", f"{work}/checkpoint")
+
+
+def extract_seasons(spark, source_dir):
+    return pages.extract_seasons(_wh(spark, source_dir).source("schedule_feeds"))
+
+
+def extract_clubs(spark, source_dir):
+    return pages.extract_clubs(_wh(spark, source_dir).source("schedule_feeds"))
+
+
+def extract_squads(spark, source_dir):
+    """Squads of the clubs' own responses, loaded into a table in which they replace the seasons they belong to."""
+    squads = pages.extract_squads(_wh(spark, source_dir).source("schedule_feeds"))
+    return build.replace_seasons(spark, squads, f"{session.fresh_dir(spark, 'squads')}/announced_rosters")
+
+
 def quarantined_plays(spark, source_dir):
     """The plays set aside; clean and quarantined ones are written side by side, as partitions of one table."""
     plays = responses.ordered_plays(_chosen(spark, source_dir, "live_feeds"))

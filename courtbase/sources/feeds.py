@@ -74,23 +74,27 @@ _SIDE = T.StructType(
 BOX_BODY_SCHEMA = T.StructType([T.StructField("local", _SIDE), T.StructField("road", _SIDE)])
 
 
-def readable(body: str | Column) -> Column:
-    """True when the text parses as exactly one JSON object."""
+OBJECT, LIST = "{", "["
+
+
+def readable(body: str | Column, *kinds: str) -> Column:
+    """True when the text parses as exactly one JSON value of the given kinds; by default only an object will do."""
     text = F.col(body) if isinstance(body, str) else body
-    # The parser ignores text after a complete value, so the body stands before a field that must also be read.
-    v = F.try_parse_json(F.concat(F.lit('{"body":'), text, F.lit(',"end":1}')))
-    whole = F.try_variant_get(v, "$.end", "int") == 1
-    kind = F.schema_of_variant(F.try_variant_get(v, "$.body", "variant"))
-    return F.coalesce(whole & kind.startswith("OBJECT"), F.lit(False))
+    # The parser ignores text after a complete value, so the body is read as the first of two elements, an end mark second.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end of body"]')))
+    whole = (F.try_variant_get(pair, "$[1]", "string") == "end of body") & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    start = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.coalesce(whole & start.isin(*(kinds or (OBJECT,))), F.lit(False))
 
 
-def raw_feed_scan(fetches: DataFrame) -> DataFrame:
+def raw_feed_scan(fetches: DataFrame, *kinds: str) -> DataFrame:
     """Newest readable body per URL; URLs with no readable body drop out.
 
-    URLs are compared exactly, so case and spacing are kept.
+    URLs are compared exactly, so case and spacing are kept. ``kinds`` are those
+    of :func:`readable`.
     """
     chosen = (
-        fetches.where(readable("body"))
+        fetches.where(readable("body", *kinds))
         .groupBy("url")
         .agg(F.max_by(F.struct("fetched_at", "body"), "fetched_at").alias("c"))
     )

@@ -43,12 +43,16 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.fmt = fmt
 
-    def source(self, name: str) -> DataFrame:
-        """One source table, read by name."""
+    def path(self, name: str) -> str:
+        """Where a source table lies."""
         path = f"{self.root}/{name}.{self.fmt}"
         if not fs.exists(self.spark, path) and fs.exists(self.spark, f"{self.root}/{name}"):
             path = f"{self.root}/{name}"
-        return self.spark.read.format(self.fmt).load(path)
+        return path
+
+    def source(self, name: str) -> DataFrame:
+        """One source table, read by name."""
+        return self.spark.read.format(self.fmt).load(self.path(name))
 
     # Base tables ---------------------------------------------------------
 

@@ -7,14 +7,15 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from courtbase.operators import rosters
 from courtbase.plans import jobs, lookups
 from courtbase.warehouse import Warehouse
 from tests.conftest import assert_same_rows, data_root
 
 
-def test_pressure_levels(spark):
+def test_pressure_bands(spark):
     df = spark.createDataFrame([(1.25,), (1.24,), (0.89,), (0.9,), (None,)], "pressure double")
-    assert [r.l for r in df.select(lookups.pressure_level().alias("l")).collect()] == [
+    assert [r.l for r in df.select(rosters.pressure_band().alias("l")).collect()] == [
         "high", "normal", "low", "normal", "normal"
     ]
 

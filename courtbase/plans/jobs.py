@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbase import session
-from courtbase.operators import approx, identity, quality, studies
+from courtbase.operators import approx, conversion, court, identity, lineups, linking, quality, standings, studies
 from courtbase.operators import rosters as R
 from courtbase.plans import build, lookups
 from courtbase.sources import feeds, live, pages, responses, schedule
@@ -307,6 +307,43 @@ def unsigned_report(spark, source_dir, prev=PREV, next_season=NEXT):
     return lookups.unsigned_report(_wh(spark, source_dir), next_season, prev)
 
 
+def lineup_ratings(spark, source_dir):
+    """Ratings of all five-man lineups; their stints and the games left out are written beside each other."""
+    wh = _wh(spark, source_dir)
+    work = session.fresh_dir(spark, "lineups")
+
+    def written(df, name):
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{work}/{name}")
+
+    started = lineups.starters(wh.lines)
+    status = written(lineups.game_status(wh.game_completeness, wh.plays, started), "games")
+    counted = wh.games.join(status.where("reason IS NULL"), lineups.GAME, "left_semi")
+    stints = written(lineups.stints(counted, started, wh.plays), "stints")
+    return lineups.lineup_ratings(stints, counted, wh.plays)
+
+
+def zone_geometry(spark, source_dir):
+    return court.zone_geometry(_wh(spark, source_dir).shots)
+
+
+def move_conversion(spark, source_dir):
+    return conversion.move_conversion(_wh(spark, source_dir).fantasy_player_season)
+
+
+def link_external_players(spark, source_dir):
+    wh = _wh(spark, source_dir)
+    return linking.link_external_players(wh.rosters, wh.source("nba_lines"))
+
+
+def round_standings(spark, source_dir):
+    return standings.round_standings(_wh(spark, source_dir).games)
+
+
+def team_strength(spark, source_dir):
+    return standings.team_strength(_wh(spark, source_dir).games)
+
+
 def pressure_backtest(spark, source_dir):
     wh = _wh(spark, source_dir)
     return studies.pressure_backtest(wh.games, wh.spells, wh.player_season_stats, wh.fantasy_player_season)

@@ -201,22 +201,12 @@ def draft_board(
     ranked = ranked_pool(fps, scoring, min_games)
     metric = F.col(SCORING_METRICS[scoring])
     drafted = teams * roster_size
-    top = ranked.where(F.col("overall_rank") <= drafted)
-    share = (
-        top.groupBy("season_code", "position")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_share", F.col("_n") / F.sum("_n").over(Window.partitionBy("season_code")))
-    )
-    with_slots = ranked.join(share.select("season_code", "position", "_share"), ["season_code", "position"], "left")
-    with_slots = with_slots.withColumn(
-        "_slots", F.greatest(F.lit(1), F.coalesce(rnd(drafted * F.col("_share"), 0), F.lit(0)).cast("int"))
-    )
-    repl = (
-        with_slots.where(F.col("pos_rank") <= F.col("_slots"))
-        .groupBy("season_code", "position")
-        .agg(F.min(SCORING_METRICS[scoring]).alias("replacement_level"))
-    )
-    out = with_slots.join(repl, ["season_code", "position"], "inner")
+    season, position = Window.partitionBy("season_code"), Window.partitionBy("season_code", "position")
+    in_top = F.count_if(F.col("overall_rank") <= drafted)
+    slots = F.greatest(F.lit(1), rnd(drafted * in_top.over(position) / in_top.over(season), 0).cast("int"))
+    with_slots = ranked.withColumn("_slots", slots)
+    within = F.when(F.col("pos_rank") <= F.col("_slots"), metric)
+    out = with_slots.withColumn("replacement_level", F.min(within).over(position))
     diff = metric - F.col("replacement_level")
     return out.select(
         "season_code",

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import re
 import struct
-from collections.abc import Iterable, Iterator
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,8 @@ from courtbase.llm.common import raw_bytes, slices
 
 ENCODED = "doc_id long, ids array<int>, starts array<int>, ends array<int>"
 DECODED = "doc_id long, ids array<int>, text string"
-#: Words kept in a worker's cache; later new words are encoded each time.
-CACHED_WORDS = 500_000
+#: Words kept in a worker's cache, and the bytes of the longest; all others are encoded each time.
+CACHED_WORDS, CACHED_BYTES = 150_000, 32
 SPACE = "▁".encode()  # the sign that stands for a space in pieces
 #: A word with the spaces or the line break before it.
 WORDS = re.compile(rb"\n[^\n ]*| +[^\n ]*")
@@ -52,7 +53,8 @@ class CharacterMap:
             return (unit >> 10) << ((unit & 512) >> 6)
 
         found, node = None, step(self.units[0])
-        for length, byte in enumerate(text[at:], 1):
+        for length in range(1, len(text) - at + 1):
+            byte = text[at + length - 1]
             node ^= byte
             unit = self.units[node]
             if unit & 0x800000FF != byte:
@@ -117,7 +119,7 @@ class Normalizer:
 
 
 class OffsetEncoder(dict):
-    """Encodes texts; as a dict it maps a word to its (ids, starts, ends) as bytes of 32-bit integers."""
+    """Encodes texts; as a dict it maps a word to its ids as bytes of 32-bit integers."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -128,11 +130,11 @@ class OffsetEncoder(dict):
         signs = [p.piece.encode() for p in proto.pieces]
         self.sizes = np.array([1 if p.type == p.BYTE else len(s) for p, s in zip(proto.pieces, signs, strict=True)])
         self.unknown = self.model.unk_id()
-        #: Original bytes of a piece in a text whose only change is the sign for spaces; 0 for parts of a character.
-        self.plain_sizes = [
-            int(int(p.piece[1:-1], 16) < 128) if p.type == p.BYTE else len(s.replace(SPACE, b" ")) * (p.type == p.NORMAL)
-            for p, s in zip(proto.pieces, signs, strict=True)
-        ]
+        self.space = self.model.piece_to_id(SPACE.decode())
+        #: Original bytes of a piece in a text whose only change is the sign for spaces.
+        self.plain_sizes = np.array(
+            [1 if p.type == p.BYTE else len(s.replace(SPACE, b" ")) for p, s in zip(proto.pieces, signs, strict=True)], np.int32
+        )
         self.by_word = (
             self.normalize.prefix
             and not self.normalize.trim
@@ -164,47 +166,45 @@ class OffsetEncoder(dict):
         last = np.cumsum(sizes)
         return ids, starts[last - sizes], ends[last - 1]
 
-    def __missing__(self, word: bytes) -> tuple[bytes, bytes, bytes]:
-        """A word starts with a line break or with spaces, the first of which is the one that the model adds."""
-        line = word[:1] == b"\n"
-        ids = self.model.encode((word if line else word[1:]).decode("utf-8", "replace"))[line:]
-        if word == b" ":  # a single space at the end of a text
-            ids = [self.model.piece_to_id(SPACE.decode())]
-        sizes = [self.plain_sizes[i] for i in ids]
-        if all(sizes) and SPACE not in word:
-            ends = list(accumulate(sizes))
-            starts = [0, *ends[:-1]]
-        else:
-            _, first, last = self.spans(word if line else word[1:])
-            starts, ends = ((x[line:] + (not line)).tolist() for x in (first, last))
-            starts[0] = 0
-        kind = f"<{len(ids)}i"
-        found = struct.pack(kind, *ids), struct.pack(kind, *starts), struct.pack(kind, *ends)
-        if len(self) < CACHED_WORDS:
-            self[word] = found
+    def plain_spans(self, text: bytes, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``spans`` for a text that is only given a space in front; pieces of part of a character span all of it."""
+        sizes = self.plain_sizes[ids]
+        ends = np.cumsum(sizes, dtype=np.int32) - 1
+        starts = np.maximum(ends - sizes, 0)
+        if text.isascii():
+            return ids, starts, ends
+        within = np.append(np.frombuffer(text, np.uint8) & 0xC0 == 0x80, False)
+        places = np.arange(len(within), dtype=np.int32)
+        first = np.maximum.accumulate(np.where(within, 0, places))
+        after = np.minimum.accumulate(np.where(within, len(text), places)[::-1])[::-1]
+        return ids, first[starts], after[ends]
+
+    def learn(self, words: set[bytes]) -> dict[bytes, bytes]:
+        """Ids of words, each starting with a line break or with spaces, the first of which is the one that the model adds."""
+        words = list(words)
+        lines = [w[:1] == b"\n" for w in words]
+        texts = [(w if line else w[1:]).decode("utf-8", "replace") for w, line in zip(words, lines, strict=True)]
+        encoded = self.model.encode(texts, num_threads=1) if words else []
+        found = {w: struct.pack(f"<{len(x) - line}i", *x[line:]) for w, line, x in zip(words, lines, encoded, strict=True)}
+        if b" " in found:  # a single space at the end of a text
+            found[b" "] = struct.pack("<i", self.space)
         return found
 
-    def encode(self, text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """As ``spans``, by words where the model allows it."""
-        if not self.by_word or not text:
-            return self.spans(text)
-        words = WORDS.findall(b" " + text)
-        found = [self[w] for w in words]
-        ids, starts, ends = (np.frombuffer(b"".join(x), "<i4") for x in zip(*found, strict=True))
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        places = np.cumsum(lengths) - lengths - 1
-        shift = np.repeat(places, [len(f[0]) // 4 for f in found]).astype(np.int32)
-        return ids, np.maximum(starts + shift, 0), np.maximum(ends + shift, 0)
-
-
-_ENCODERS: dict[str, OffsetEncoder] = {}
+    def encode(self, texts: Sequence[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """As ``spans`` for each text, by words where the model allows it; pieces may join the signs that stand for spaces."""
+        plain = [self.by_word and text != b"" and SPACE not in text for text in texts]
+        words = [WORDS.findall(b" " + text) if p else [] for text, p in zip(texts, plain, strict=True)]
+        new = self.learn(set().union(*words) - self.keys())
+        for text, p, own in zip(texts, plain, words, strict=True):
+            yield self.plain_spans(text, np.frombuffer(b"".join([self.get(w) or new[w] for w in own]), "<i4")) if p else self.spans(text)
+        room = max(0, CACHED_WORDS - len(self))
+        self.update(islice(((w, ids) for w, ids in new.items() if len(w) <= CACHED_BYTES), room))
 
 
+@lru_cache(maxsize=1)
 def _encoder(path: str) -> OffsetEncoder:
     """One encoder per worker process: its cache serves all tasks that the worker runs."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = OffsetEncoder(path)
-    return _ENCODERS[path]
+    return OffsetEncoder(path)
 
 
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
@@ -212,25 +212,35 @@ def _lists(arrays: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).astype(np.int32)))
 
 
-def encode_documents(docs: DataFrame, model: str) -> DataFrame:
+def encode_documents(docs: DataFrame, model: str, decoded: bool = False) -> DataFrame:
     """Piece ids of every text, each with the byte span [start, end) of the original UTF-8 text it stands for.
 
     ``model`` is a model file that every executor can open. Ids equal those
     of the sentencepiece library without begin and end ids. The space that the
-    model puts before a text has an empty span.
+    model puts before a text has an empty span. With ``decoded`` the text that
+    the library makes of the ids is added as ``text``.
 
     Missing and empty texts have no pieces. Repeated rows give repeated
     results, an empty table none.
     """
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model)
         for batch in slices(batches, "text"):
             if batch.num_rows:
-                found = [_encoder(model).encode(text) for text in raw_bytes(batch.column("text"))]
-                columns = [_lists(list(x)) for x in zip(*found, strict=True)]
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "ids", "starts", "ends"])
+                found = list(encoder.encode(raw_bytes(batch.column("text"))))
+                columns = dict(zip(("ids", "starts", "ends"), (_lists(list(x)) for x in zip(*found, strict=True)), strict=True))
+                if decoded:
+                    texts = [encoder.model.decode(ids.tolist()) if len(ids) else "" for ids, *_ in found]
+                    columns["text"] = pa.array(texts, pa.string())
+                yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), **columns})
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED + ", text string" * decoded)
+
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, ENCODED)
+@lru_cache(maxsize=1)
+def _decoder(path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=path)
 
 
 def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
@@ -238,7 +248,7 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            texts = [_encoder(model).model.decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
+            texts = [_decoder(model).decode(ids) if ids else "" for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.select(["doc_id", "ids"]).columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, DECODED)

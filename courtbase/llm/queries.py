@@ -64,9 +64,8 @@ def license_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def pieces_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Checksums of every document's piece ids and of the text they decode to."""
-    model = vocabulary(PIECE_VOCABULARY)
-    encoded = piece_offsets.encode_documents(table(spark, folder, "documents"), model)
-    return piece_offsets.decode_documents(encoded, model).select(
+    encoded = piece_offsets.encode_documents(table(spark, folder, "documents"), vocabulary(PIECE_VOCABULARY), decoded=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),

@@ -1,4 +1,5 @@
 import os
+import random
 import re
 
 import numpy as np
@@ -43,14 +44,24 @@ def test_spans_through_a_compiled_character_map(tmp_path):
     path.write_bytes(model.SerializeToString())
     encoder = piece_offsets.OffsetEncoder(str(path))
     library = SentencePieceProcessor(model_file=str(path))
-    for text in TEXTS:
-        ids, _, _ = encoder.encode(text.encode())
+    for text, (ids, _, _) in zip(TEXTS, encoder.encode([t.encode() for t in TEXTS]), strict=True):
         assert ids.tolist() == library.encode(text)
-    ids, starts, ends = encoder.encode("ﬁne Ａｂ".encode())
+    ((ids, starts, ends),) = encoder.encode(["ﬁne Ａｂ".encode()])
     spans = ["ﬁne Ａｂ".encode()[s:e].decode() for s, e in zip(starts, ends, strict=True)]
     assert "".join(dict.fromkeys(spans)) == "ﬁne Ａｂ"
 
 
+def test_ids_and_spans_of_random_signs(monkeypatch):
+    monkeypatch.setattr(piece_offsets, "CACHED_WORDS", 500)
+    draw = random.Random(4)
+    signs = ["▁", " ", "▂", "a", "b", "the", "\n", "  ", "é", "İ", "\t", "<s>", ".", "\x00", "𝒳", "\u3000", "字"]
+    texts = ["".join(draw.choices(signs, k=draw.randint(0, 8))) for _ in range(20_000)]
+    encoder = piece_offsets.OffsetEncoder(model_path())
+    for text, found in zip(texts, encoder.encode([t.encode() for t in texts]), strict=True):
+        assert found[0].tolist() == encoder.model.encode(text)
+        assert [x.tolist() for x in found] == [x.tolist() for x in encoder.spans(text.encode())]
+
+
 def test_licence_phrases_and_rules(spark):
     texts = [
         *ODD[:6],

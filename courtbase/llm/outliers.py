@@ -8,6 +8,8 @@ Mahalanobis distance are rejected.
 
 Large sources are estimated in random blocks of bounded size, all of whose
 estimates are averaged, so every document counts and no task holds a source.
+What few documents say of their source is blended with the estimate for their
+language, and that with one for the whole corpus, the less the more there are.
 """
 
 from __future__ import annotations
@@ -31,13 +33,17 @@ STATISTICS = (
 )
 #: Documents of one source in a block, about.
 BLOCK_ROWS = 4000
-#: A source with fewer usable documents is judged by its language's estimate.
-SOURCE_ROWS = 50
+#: Documents that a group needs for its own estimate to weigh as much as the wider group's.
+EVEN_ROWS = 50
 #: Standard deviation that every dimension has at least, so that a statistic that never varies rejects nothing small.
 FLOOR = np.array([0.25, 0.5, 0.5, 0.5])
 DIMENSIONS = ["word_length", "symbols", "dup_lines", "repeats"]
-#: Squared distance at which a document is rejected.
-CUTOFF = 42.0
+#: Standard deviations assumed before any document is seen.
+UNSEEN = 4 * FLOOR
+#: The covariance of the closest half of normal points in four dimensions, times this, is that of all of them.
+CONSISTENCY = 2.11
+#: Squared distance at which a document is rejected: one in 2,000 normal points in four dimensions lies further out.
+CUTOFF = 20.0
 
 
 def statistics(text: bytes) -> tuple[int, int, int, int, int]:
@@ -118,13 +124,41 @@ _COVS = [f"c{i}{j}" for i in range(4) for j in range(i, 4)]
 
 
 def estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean and inverse covariance for each group of ``keys``; groups are estimated in blocks and averaged."""
+    """Number, mean and covariance (``e``) for each group of ``keys``; groups are estimated in blocks and averaged."""
 
     def block(frame: pd.DataFrame) -> pd.DataFrame:
         mean, cov = least_determinant(frame[DIMENSIONS].to_numpy(float))
-        upper = cov[np.triu_indices(4)]
+        upper = CONSISTENCY * cov[np.triu_indices(4)]
         return pd.DataFrame([[*frame.loc[0, keys], len(frame), *mean, *upper]], columns=[*keys, "n", *_MEANS, *_COVS])
 
+    doubles = ", ".join(f"{c} double" for c in (*_MEANS, *_COVS))
+    schema = ", ".join(f"{k} string" for k in keys) + f", n long, {doubles}"
+    sizes = rows.groupBy(*(F.col(k).alias(f"s_{k}") for k in keys)).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
+    same = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in keys]
+    dealt = rows.join(sizes, same).withColumn("block", F.pmod(F.xxhash64("doc_id", "text_hash"), "blocks"))
+    blocks = dealt.select(*keys, "block", *DIMENSIONS).groupBy(*keys, "block").applyInPandas(block, schema)
+    mean = lambda c: (F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c)
+    found = blocks.groupBy(*keys).agg(F.sum("n").alias("n"), *map(mean, (*_MEANS, *_COVS)))
+    return found.select(*keys, F.struct("n", *_MEANS, *_COVS).alias("e"))
+
+
+def _blended(own: Column, wider: Column | None) -> Column:
+    """An estimate mixed with that of a wider group, or with what is assumed of unseen text, by the number of documents."""
+    weight = own["n"] / (own["n"] + EVEN_ROWS)
+    mix = lambda c, unseen: weight * own[c] + (1 - weight) * (F.lit(float(unseen)) if wider is None else wider[c])
+    apart = [F.lit(0.0) if wider is None else own[m] - wider[m] for m in _MEANS]
+    means = [own[m] if wider is None else mix(m, 0) for m in _MEANS]
+    covs = [
+        mix(f"c{i}{j}", UNSEEN[i] ** 2 if i == j else 0) + weight * (1 - weight) * apart[i] * apart[j]
+        for i in range(4)
+        for j in range(i, 4)
+    ]
+    return F.struct(own["n"].alias("n"), *(v.alias(c) for c, v in zip((*_MEANS, *_COVS), (*means, *covs), strict=True)))
+
+
+def ordinary_text(usable: DataFrame) -> DataFrame:
+    """Mean and inverse covariance of the ordinary text of every ``lang`` and ``source``."""
+
     def invert(frames: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             full = np.zeros((len(frame), 4, 4))
@@ -133,14 +167,13 @@ def estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
             frame[_COVS] = np.linalg.inv(full)[:, i, j]
             yield frame
 
-    doubles = ", ".join(f"{c} double" for c in (*_MEANS, *_COVS))
-    schema = ", ".join(f"{k} string" for k in keys) + f", n long, {doubles}"
-    sizes = rows.groupBy(*(F.col(k).alias(f"s_{k}") for k in keys)).agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).alias("blocks"))
-    same = [F.col(k).eqNullSafe(F.col(f"s_{k}")) for k in keys]
-    dealt = rows.join(sizes, same).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    blocks = dealt.select(*keys, "block", *DIMENSIONS).groupBy(*keys, "block").applyInPandas(block, schema)
-    mean = lambda c: (F.sum(F.col(c) * F.col("n")) / F.sum("n")).alias(c)
-    return blocks.groupBy(*keys).agg(F.sum("n").alias("n"), *map(mean, (*_MEANS, *_COVS))).mapInPandas(invert, schema)
+    usable = usable.withColumn("corpus", F.lit("all"))
+    level = lambda *keys: saved(estimates(usable, list(keys)), "estimates")
+    corpus = level("corpus").select("corpus", _blended(F.col("e"), None).alias("wider"))
+    languages = level("corpus", "lang").join(corpus, "corpus").select(F.col("lang").alias("of"), _blended(F.col("e"), F.col("wider")).alias("wider"))
+    sources = level("lang", "source").join(languages, F.col("lang").eqNullSafe(F.col("of")))
+    blended = sources.select("lang", "source", _blended(F.col("e"), F.col("wider")).alias("e")).select("lang", "source", "e.*").drop("n")
+    return blended.mapInPandas(invert, blended.schema)
 
 
 def judge(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
@@ -151,27 +184,22 @@ def judge(docs: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
     those at a squared Mahalanobis ``distance`` above ``cutoff`` from the
     ordinary text of their ``lang`` and ``source`` are not ``kept``.
 
-    A missing language or source is a group of its own. Sources with few
-    documents are judged by their language, and languages with few documents
-    reject nothing. Missing and empty texts fail; an empty table gives no rows.
+    A missing language or source is a group of its own. Missing and empty texts
+    fail; an empty table gives no rows.
     """
     counted = saved(measure(docs), "text-statistics")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    usable = counted.where(~failed).select("doc_id", "lang", "source", *(v.alias(k) for k, v in vector().items()))
-    found = {}
-    for name, keys in (("own", ["lang", "source"]), ("wider", ["lang"])):
-        found[name] = saved(estimates(usable, keys).where(F.col("n") >= SOURCE_ROWS), "estimates").select(
-            *(F.col(k).alias(f"{name}_{k}") for k in keys), F.struct(*_MEANS, *_COVS).alias(name)
-        )
+    usable = counted.where(~failed).select("doc_id", "text_hash", "lang", "source", *(v.alias(k) for k, v in vector().items()))
+    ordinary = saved(ordinary_text(usable), "ordinary-text").select(
+        F.col("lang").alias("of_lang"), F.col("source").alias("of_source"), F.struct(*_MEANS, *_COVS).alias("e")
+    )
     away = {i: v - F.col("e")[f"m{i}"] for i, v in enumerate(vector().values())}
     terms = [(1 if i == j else 2) * away[i] * away[j] * F.col("e")[f"c{i}{j}"] for i in range(4) for j in range(i, 4)]
     distance = F.when(~F.col("base_failed"), sum(terms[1:], terms[0]))
-    lang, source = F.col("lang"), F.col("source")
+    same = F.col("lang").eqNullSafe(F.col("of_lang")) & F.col("source").eqNullSafe(F.col("of_source"))
     return (
         counted.withColumn("base_failed", failed)
-        .join(found["own"], lang.eqNullSafe(F.col("own_lang")) & source.eqNullSafe(F.col("own_source")), "left")
-        .join(found["wider"], lang.eqNullSafe(F.col("wider_lang")), "left")
-        .withColumn("e", F.coalesce("own", "wider"))
+        .join(ordinary, same, "left")
         .withColumn("distance", distance)
         .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True)))
         .select(*(x.split()[0] for x in STATISTICS.split(", ")), "base_failed", "distance", "kept")

@@ -188,6 +188,32 @@ def test_junk_goes_and_ordinary_text_stays(spark):
     assert left.count() == 150 and left.columns == table(spark, []).columns
 
 
+def test_statistics_of_random_texts():
+    draw = random.Random(9)
+    signs = ["a", "b", "ab", "é", "字", "#", "$%", "\n", "\n\n", " ", "\t", "\x0b", "\u00a0", "\u2028"]
+    for _ in range(3000):
+        text = "".join(draw.choices(signs, k=draw.randint(0, 40)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        runs = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        repeated = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(3)}
+        expected = (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)),
+            sum(x in lines[:i] for i, x in enumerate(lines)), len(repeated),
+        )
+        assert outliers.statistics(text.encode()) == expected
+
+
+@pytest.mark.parametrize("rows", [3, 49, 51])
+def test_small_sources_are_judged_like_large_ones(spark, rows):
+    """Junk goes and ordinary text stays however few documents their source has."""
+    junk = " ".join(f"{w}$%" for w in prose(1).split())
+    few = [(i, prose(i, 80 + i), "en", "few") for i in range(rows)] + [(900, junk, "en", "few")]
+    many = [(1000 + i, prose(i, 90 + i), "en", "many") for i in range(300)]
+    docs = spark.createDataFrame(few + many, "doc_id long, text string, lang string, source string")
+    assert {r.doc_id for r in outliers.judge(docs).where("NOT kept").collect()} == {900}
+
+
 def test_only_the_rejected_rows_go(spark):
     junk = [" ".join(f"{w}$%" for w in prose(i).split()) for i in (1, 2)]
     clean = [(100 + i, prose(i, 80 + i)) for i in range(100)] + [(None, prose(200)), (7, prose(201))]

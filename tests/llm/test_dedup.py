@@ -1,3 +1,4 @@
+import random
 import re
 from itertools import combinations
 
@@ -137,6 +138,34 @@ def test_short_line_runs_of_many_words(spark):
     assert runs == {2: [(0, 1)], 3: [(1, 1)], 5: [(0, 2)], 7: [(1, 1)], 9: [(0, 1)]}
 
 
+def longest_earlier(docs, i, s):
+    """How many lines from line ``s`` of document ``i`` also stand at an earlier place, without overlap."""
+    best = 0
+    for j in range(i + 1):
+        for q in range(len(docs[j]) if j < i else s):
+            n = 0
+            while s + n < len(docs[i]) and q + n < (len(docs[j]) if j < i else s) and docs[i][s + n] == docs[j][q + n]:
+                n += 1
+            best = max(best, n)
+    return best
+
+
+def test_line_runs_of_all_lengths_against_brute_force(spark):
+    draw = random.Random(5)
+    docs = [[draw.choice("abc") for _ in range(draw.randint(0, 9))] for _ in range(12)]
+    docs += [["p"] * 21, ["q", "r"] * 8, docs[3] + docs[5] + docs[4], ["p"] * 9 + ["a"] + ["q", "r"] * 5]
+    long = [str(i) for i in range(40)]
+    docs += [long[:25], long[10:], ["x", *long, "y"], long[3:33] + long[:7]]
+    got = {r.doc_id: r for r in line_runs.drop_repeated_lines(table(spark, ["\n\n".join(d) for d in docs])).collect()}
+    for i, lines in enumerate(docs):
+        reach = [(s, longest_earlier(docs, i, s)) for s in range(len(lines))]
+        runs = [(s, n) for s, n in reach if n >= 3 and (s == 0 or reach[s - 1][1] <= n)]
+        gone = {x for s, n in runs for x in range(s, s + n)}
+        assert [tuple(r) for r in got[i].removed_runs] == runs
+        assert got[i].n_removed == len(gone)
+        assert [x for x in got[i].text.split("\n") if x] == [x for s, x in enumerate(lines) if s not in gone]
+
+
 @pytest.mark.parametrize(
     "operator",
     [exact_copies.mark_copies, near_copies.near_copy_groups, repeated_passages.mark_passages, line_runs.drop_repeated_lines],

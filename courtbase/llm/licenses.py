@@ -11,6 +11,7 @@ with the smaller priority number stays.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 from operator import and_, or_
 
@@ -66,6 +67,8 @@ NAMES = [
     ("cc-by-nd", "cc", r"cc[- ]by[- ]nd(?:[- ][1-4]\.[0-9])?"),
     ("cc-by-nc-sa", "cc", r"cc[- ]by[- ]nc[- ]sa(?:[- ][1-4]\.[0-9])?"),
     ("cc-by-nc-sa", "creative commercial alike", r"creative commons attribution[- ]non-?commercial[- ]share ?alike(?: [1-4]\.[0-9])?"),
+    ("cc-by-nc-nd", "cc", r"cc[- ]by[- ]nc[- ]nd(?:[- ][1-4]\.[0-9])?"),
+    ("cc-by-nc-nd", "creative commercial deriv", r"creative commons attribution[- ]non-?commercial[- ]no ?deriv(?:ative)?s(?: [1-4]\.[0-9])?"),
     ("unlicense", "unlicense", r"unlicense"),
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("ofl-1.1", "open font", r"sil open font license"),
@@ -81,8 +84,47 @@ STATEMENTS = [
     ("licen", r"under (?:(?:the|an?) )?{}(?: licen[sc]e)", 0.8),
     ("licen", r"{} licen[sc]e", 0.6),
 ]
-#: Sentences that identify a licence without its name.
+#: Identifiers of the SPDX licence list, by label.
+IDENTIFIERS = [
+    ("mit", r"mit"),
+    ("apache-1.1", r"apache-1\.1"),
+    ("apache-2", r"apache-2\.0"),
+    ("bsd-2-clause", r"bsd-2-clause"),
+    ("bsd-3-clause", r"bsd-3-clause"),
+    ("bsd-4-clause", r"bsd-4-clause"),
+    ("isc", r"isc"),
+    ("zlib", r"zlib"),
+    ("gpl-2", r"gpl-2\.0(?:-only|-or-later|\+)?"),
+    ("gpl-3", r"gpl-3\.0(?:-only|-or-later|\+)?"),
+    ("lgpl-2.1", r"lgpl-2\.1(?:-only|-or-later|\+)?"),
+    ("lgpl-3", r"lgpl-3\.0(?:-only|-or-later|\+)?"),
+    ("agpl-3", r"agpl-3\.0(?:-only|-or-later|\+)?"),
+    ("mpl-1.1", r"mpl-1\.1"),
+    ("mpl-2", r"mpl-2\.0"),
+    ("epl-1", r"epl-1\.0"),
+    ("epl-2", r"epl-2\.0"),
+    ("cddl-1", r"cddl-1\.[01]"),
+    ("artistic-2", r"artistic-2\.0"),
+    ("bsl-1", r"bsl-1\.0"),
+    ("cc0-1", r"cc0-1\.0"),
+    ("cc-by", r"cc-by-[1-4]\.[05]"),
+    ("cc-by-sa", r"cc-by-sa-[1-4]\.[05]"),
+    ("cc-by-nc", r"cc-by-nc-[1-4]\.[05]"),
+    ("cc-by-nd", r"cc-by-nd-[1-4]\.[05]"),
+    ("cc-by-nc-sa", r"cc-by-nc-sa-[1-4]\.[05]"),
+    ("cc-by-nc-nd", r"cc-by-nc-nd-[1-4]\.[05]"),
+    ("unlicense", r"unlicense"),
+    ("wtfpl", r"wtfpl"),
+    ("ofl-1.1", r"ofl-1\.1"),
+]
+#: How the conditions common to the BSD licences begin, with the line that often stands above them.
+_BSD = r"(?:all rights reserved\.? )?redistribution and use in source and binary forms[\s\S]{1,1500}?"
+#: Sentences that identify a licence without its name, and whole conditions that contain such sentences.
 SENTENCES = [
+    ("bsd-4-clause", "redistribution advertising endorse", _BSD + r"all advertising materials mentioning[\s\S]{1,800}?endorse or promote products derived from", 0.95),
+    ("bsd-3-clause", "redistribution endorse", _BSD + r"may be used to endorse or promote products derived from", 0.95),
+    ("bsd-2-clause", "redistribution reproduce", _BSD + r"redistributions in binary form must reproduce the above copyright notice", 0.9),
+    ("bsd", "under bsd", r"under (?:the|an?) bsd(?:-style)? licen[sc]e", 0.6),
     ("mit", "free of charge", r"permission is hereby granted, free of charge, to any person obtaining a copy", 0.95),
     ("isc", "with or without fee", r"permission to use, copy, modify, and/or distribute this software for any purpose with or without fee", 0.95),
     ("bsd-2-clause", "redistributions", r"redistributions in binary form must reproduce the above copyright notice", 0.7),
@@ -104,8 +146,11 @@ PHRASE_SCORE = 0.8
 
 
 def signature_rules() -> list[tuple[int, str, str, str, str, float]]:
-    """Every rule as (priority, label, cue, name keyword, expression, score): each statement about each name, then the sentences."""
+    """Every rule as (priority, label, cue, name keyword, expression, score): identifiers, each statement about each name, then the sentences."""
     rules = [
+        (label, "spdx", re.split(r"[-\\]", identifier)[0], f"spdx-license-identifier: ?{identifier}", 1.0)
+        for label, identifier in IDENTIFIERS
+    ] + [
         (label, cue, keyword, statement.replace("{}", name), score)
         for cue, statement, score in STATEMENTS
         for label, keyword, name in NAMES

@@ -119,6 +119,7 @@ NOTICES = {
         "cc-by-nc": "Attribution-NonCommercial",
         "cc-by-nd": "Attribution-NoDerivatives",
         "cc-by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+        "cc-by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
     }.items()
 }
 
@@ -129,6 +130,31 @@ def test_published_notices(spark):
     assert {r.doc_id: r.labels for r in got} == dict(enumerate([*NOTICES, "mit"]))
 
 
+def test_licence_identifiers(spark):
+    names = "MIT Apache-2.0 BSD-2-Clause BSD-3-Clause ISC Zlib GPL-2.0-only GPL-3.0-or-later LGPL-2.1+ AGPL-3.0 MPL-2.0 EPL-2.0 CC0-1.0 CC-BY-4.0 CC-BY-NC-ND-4.0 OFL-1.1"
+    labels = "mit apache-2 bsd-2-clause bsd-3-clause isc zlib gpl-2 gpl-3 lgpl-2.1 agpl-3 mpl-2 epl-2 cc0-1 cc-by cc-by-nc,cc-by-nc-nd ofl-1.1"
+    texts = [f"// SPDX-License-Identifier: {name}\nint main() {{}}" for name in names.split()]
+    got = {r.doc_id: r for r in licenses.scan_licenses(table(spark, [*texts, "Under the BSD license."])).collect()}
+    found = [(got[i].labels, got[i].score) for i in range(len(texts))]
+    assert found == [(label, 1.0) for label in labels.split()]
+    assert got[len(texts)].labels == "bsd"
+
+
+def test_whole_conditions_give_one_label(spark):
+    start = """Copyright (c) 2020, Nobody
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions.
+"""
+    advertising = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement: x.\n"
+    names = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software."
+    got = licenses.scan_licenses(table(spark, [start, start + names, start + advertising + names])).collect()
+    assert {r.doc_id: r.labels for r in got} == {0: "bsd-2-clause", 1: "bsd-3-clause", 2: "bsd-4-clause"}
+
+
 def written(parsed, most):
     """A text that a parsed expression matches, with every optional part or none, and line breaks for white space."""
     out = ""
@@ -139,7 +165,7 @@ def written(parsed, most):
         elif kind == "IN":
             first, value = arg[-1 if most else 0]
             out += {"LITERAL": lambda: chr(value), "RANGE": lambda: chr(value[0]), "CATEGORY": lambda: "\n"}[str(first)]()
-        elif kind == "MAX_REPEAT":
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
             out += written(arg[2], most) * max(arg[0], int(most))
         elif kind == "SUBPATTERN":
             out += written(arg[-1], most)

@@ -12,17 +12,21 @@ working folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courtbase import session
-from courtbase.operators import approx, conversion, court, identity, lineups, linking, quality, standings, studies
+from courtbase.operators import approx, conversion, court, identity, lineups, linking, quality, shooting, standings, studies
 from courtbase.operators import rosters as R
 from courtbase.plans import build, lookups
 from courtbase.sources import feeds, live, pages, responses, schedule
 from courtbase.streaming import responses as arrivals
 from courtbase.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 PREV = "E2025"
 NEXT = "E2026"
 
@@ -327,6 +331,14 @@ def zone_geometry(spark, source_dir):
     return court.zone_geometry(_wh(spark, source_dir).shots)
 
 
+def shot_making(spark, source_dir):
+    """Points above what each player's shots bring on average; logs how well the chances fit."""
+    chances = shooting.shot_chances(_wh(spark, source_dir).shots)
+    found = shooting.fit(chances).first()
+    log.info("%s shots: log loss %s, with plain shares %s", found.attempts, found.log_loss, found.plain_log_loss)
+    return shooting.shot_making(chances)
+
+
 def move_conversion(spark, source_dir):
     return conversion.move_conversion(_wh(spark, source_dir).fantasy_player_season)
 

@@ -153,7 +153,7 @@ def later_copies(docs: DataFrame) -> DataFrame:
         )
         .select(F.struct("doc.id", "doc.hash", "seq").alias("at"), "line")
     )
-    *levels, none = _doubled(lines)
+    *levels, none = _doubled(saved(lines, "lines"))
     if not levels:
         levels = [none]
     rows = None

@@ -455,27 +455,49 @@ HIGH_PRESSURE_PENALTY = 2.8
 
 
 def adjusted_draft_board(
-    wh: Warehouse, season: str = "E2025", next_season: str = "E2026", position: str | None = None
+    wh: Warehouse,
+    season: str = "E2025",
+    next_season: str | None = "E2026",
+    position: str | None = None,
+    teams: int = 8,
+    roster_size: int = 13,
+    scoring: str = "classic",
+    min_games: int = 5,
+    adjust: bool = True,
+    fallbacks: tuple[str, ...] = ("second_tier", "external"),
 ) -> DataFrame:
     """The whole board for ``season`` adjusted for next season's minute pressure, with both fallbacks.
 
-    Board players on an announced squad count with their classic score per
-    game, others with the projection from a lower tier or another league, which
-    have no rank. High pressure at a player's new club and position costs a
-    fixed penalty. ``position`` keeps one position, whatever the case.
+    Board players on an announced squad count with their score per game, others
+    with the projection from a lower tier or another league, which have no
+    rank; ``fallbacks`` names the projections to use. They are in classic
+    scoring, so a board in modern scoring has none. High pressure at a player's
+    new club and position costs a fixed penalty unless ``adjust`` is off.
+    ``position`` keeps one position, whatever the case; ``teams``,
+    ``roster_size``, ``scoring`` and ``min_games`` are those of the draft board.
+
+    While no squads are announced, pass ``next_season=None``: everyone on the
+    board stays, at last season's club and without pressure.
     """
+    unknown = set(fallbacks) - {"second_tier", "external"}
+    if unknown:
+        raise QueryError(f"no such fallback: {', '.join(sorted(unknown))}")
+    last = (
+        wh.draft_board(teams, roster_size, scoring, min_games)
+        .where(F.col("season_code") == season)
+        .withColumns({"overall_rank": F.col("overall_rank").cast("int"), "value_per_game": F.col(SCORING_METRICS[scoring]), "source": F.lit("board")})
+    )
+    if next_season is None:
+        return _with_pressure(last, None, position, adjust)
     squad = R.roster_players(wh.next_squads, next_season).select("person_code", "player_name", "team_code", "position").distinct()
     pressure = R.minute_pressure(wh.rosters, wh.spells, wh.player_season_stats, wh.games, season, next_season)
     excluded = R.excluded_persons(wh.resolved_overrides)
     own = ["person_code", "team_code"]
     board = (
-        wh.draft_board()
-        .where(F.col("season_code") == season)
-        .select("person_code", F.col("overall_rank").cast("int"), "vorp_per_game", F.col("classic_per_game").alias("value_per_game"))
+        last.select("source", "person_code", "overall_rank", "vorp_per_game", "value_per_game")
         .join(pressure.select(*own).distinct(), "person_code")
         .join(excluded, "person_code", "left_anti")
         .join(squad, own)
-        .withColumn("source", F.lit("board"))
     )
     lower = R.second_tier_fallback(wh.next_squads, wh.fantasy_points_game, wh.resolved_overrides, season, next_season)
     lower = lower.select(*own, F.col("projected_classic").alias("value_per_game")).join(squad, own)
@@ -484,21 +506,27 @@ def adjusted_draft_board(
     other = other.join(squad, ["person_code", "player_name", "team_code"])
     rows = board
     for source, part in (("second_tier", lower), ("external", other)):
-        rows = rows.unionByName(part.withColumn("source", F.lit(source)), allowMissingColumns=True)
+        if source in fallbacks and scoring == "classic":
+            rows = rows.unionByName(part.withColumn("source", F.lit(source)), allowMissingColumns=True)
     rows = rows.dropDuplicates(["source", "person_code", "player_name", "team_code"])
+    return _with_pressure(rows, pressure, position, adjust)
+
+
+def _with_pressure(rows: DataFrame, pressure: DataFrame | None, position: str | None, adjust: bool) -> DataFrame:
+    """Board rows with the pressure at their club and position, if known, and the value it leaves."""
     if position is not None:
         rows = rows.where(F.lower("position") == position.lower())
-    at_club = pressure.select(
-        F.col("team_code").alias("_club"), F.col("position").alias("_position"), "pressure"
-    ).distinct()
-    same = (F.col("team_code") == F.col("_club")) & F.col("position").eqNullSafe(F.col("_position"))
+    if pressure is None:
+        rows = rows.withColumn("pressure", F.lit(None).cast("double"))
+    else:
+        at_club = pressure.select(
+            F.col("team_code").alias("_club"), F.col("position").alias("_position"), "pressure"
+        ).distinct()
+        same = (F.col("team_code") == F.col("_club")) & F.col("position").eqNullSafe(F.col("_position"))
+        rows = rows.join(at_club, same, "left")
     band = R.pressure_band()
-    adjusted = F.col("value_per_game") - F.when(band == "high", HIGH_PRESSURE_PENALTY).otherwise(0.0)
-    return (
-        rows.join(at_club, same, "left")
-        .select(
-            "source", "person_code", "player_name", "team_code", "position", "overall_rank", "vorp_per_game",
-            "value_per_game", "pressure", band.alias("pressure_band"), rnd(adjusted, 2).alias("adjusted_per_game"),
-        )
-        .orderBy(F.col("adjusted_per_game").desc_nulls_last(), "person_code", "player_name")
-    )
+    penalty = F.when(band == "high", HIGH_PRESSURE_PENALTY if adjust else 0.0).otherwise(0.0)
+    return rows.select(
+        "source", "person_code", "player_name", "team_code", "position", "overall_rank", "vorp_per_game",
+        "value_per_game", "pressure", band.alias("pressure_band"), rnd(F.col("value_per_game") - penalty, 2).alias("adjusted_per_game"),
+    ).orderBy(F.col("adjusted_per_game").desc_nulls_last(), "person_code", "player_name")

@@ -178,8 +178,8 @@ class Warehouse:
     def fantasy_player_season(self) -> DataFrame:
         return fantasy.fantasy_player_season(self.fantasy_points_game, self.players)
 
-    def draft_board(self, teams: int = 8, roster_size: int = 13, scoring: str = "classic") -> DataFrame:
-        return fantasy.draft_board(self.fantasy_player_season, teams, roster_size, scoring)
+    def draft_board(self, teams: int = 8, roster_size: int = 13, scoring: str = "classic", min_games: int = 5) -> DataFrame:
+        return fantasy.draft_board(self.fantasy_player_season, teams, roster_size, scoring, min_games)
 
     @cached_property
     def coach_rotation_profile(self) -> DataFrame:

@@ -7,7 +7,8 @@ import shutil
 
 import pytest
 
-from courtbase.plans import jobs
+from courtbase.plans import jobs, lookups
+from courtbase.warehouse import Warehouse
 from tests.conftest import data_root
 
 
@@ -51,3 +52,20 @@ def test_adjusted_board_sorts_by_adjusted_value(spark, source):
     assert all(r.pressure_band in ("high", "low", "normal") for r in rows)
     high = [r for r in rows if r.pressure_band == "high"]
     assert all(abs(r.adjusted_per_game - round(r.value_per_game - 2.8, 2)) < 1e-9 for r in high)
+
+
+def test_board_options(spark, source):
+    wh = Warehouse(spark, source[0])
+    board = lookups.adjusted_draft_board(wh)
+    rows = board.collect()
+    own = {r.person_code: r for r in lookups.adjusted_draft_board(wh, adjust=False, fallbacks=("second_tier",)).collect()}
+    assert set(own) == {r.person_code for r in rows if r.source != "external"}
+    assert all(r.adjusted_per_game == pytest.approx(r.value_per_game, abs=0.0051) for r in own.values())
+    plain = lookups.adjusted_draft_board(wh, next_season=None, scoring="modern", min_games=1)
+    assert plain.dtypes == board.dtypes
+    last = {r.person_code: r for r in wh.draft_board(scoring="modern", min_games=1).where("season_code = 'E2025'").collect()}
+    found = plain.collect()
+    assert len(found) == len(last) and all(r.value_per_game == last[r.person_code].modern_per_game for r in found)
+    assert {r.source for r in lookups.adjusted_draft_board(wh, scoring="modern").collect()} <= {"board"}
+    with pytest.raises(lookups.QueryError):
+        lookups.adjusted_draft_board(wh, fallbacks=("guess",))

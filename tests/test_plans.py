@@ -56,6 +56,18 @@ def test_copies_are_collapsed_before_the_first_shuffle(spark, sf_dir, name):
     assert below[-1] in ("HashAggregate", "SortAggregate"), below
 
 
+@pytest.mark.parametrize("name", ["clean_plays"])
+def test_whole_plays_are_shuffled_only_where_they_may_have_copies(spark, sf_dir, name):
+    plan = plan_text(getattr(jobs, name)(spark, sf_dir))
+    filtered = False
+    for node in re.split(r"\n(?=\(\d+\) )", plan):
+        if re.match(r"\(\d+\) Scan", node) and "received_at" in node:
+            filtered = False
+        filtered = filtered or "getbit(" in node
+        if re.match(r"\(\d+\) Exchange", node) and "received_at" in node:
+            assert filtered, node
+
+
 @pytest.mark.parametrize("name", [
     "player_season_stats", "team_season_stats", "shot_zones", "game_completeness", "fantasy_player_season",
     "draft_board", "snake_draft_picks", "coach_rotation_profile", "vacated_role", "minute_pressure", "transfers",

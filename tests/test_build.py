@@ -103,6 +103,11 @@ def test_materialised_bases_give_the_same_tables(spark, odd, tmp_path, table):
     assert normalised_rows(a.collect()) == normalised_rows(b.collect())
 
 
+def test_bases_are_written_without_gathering_their_seasons(odd, tmp_path):
+    odd.materialize_bases(str(tmp_path), ("shots",))
+    assert not list((tmp_path / "shots").glob("season_code=*"))
+
+
 def clean_source(spark, odd, folder):
     """The odd tables without the games that fail an error-level check, written as a source folder.
 

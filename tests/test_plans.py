@@ -56,7 +56,10 @@ def test_copies_are_collapsed_before_the_first_shuffle(spark, sf_dir, name):
     assert below[-1] in ("HashAggregate", "SortAggregate"), below
 
 
-@pytest.mark.parametrize("name", ["clean_plays", "check_crosswalk_resolves", "lineup_ratings", "check_play_number_unique", "approx_distinct_players", "check_pbp_points_vs_boxscore"])
+@pytest.mark.parametrize("name", [
+    "clean_plays", "check_crosswalk_resolves", "quality_report", "lineup_ratings", "check_play_number_unique",
+    "approx_distinct_players", "check_pbp_points_vs_boxscore",
+])
 def test_whole_plays_are_shuffled_only_where_they_may_have_copies(spark, sf_dir, name):
     plan = plan_text(getattr(jobs, name)(spark, sf_dir))
     filtered = False

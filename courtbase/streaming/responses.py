@@ -42,11 +42,15 @@ def response_season(url: str = "url") -> Column:
     return F.coalesce(*(F.when(x != "", x) for x in found))
 
 
-def table_stream(spark: SparkSession, path: str, files_per_batch: int) -> DataFrame:
-    """Responses from the Parquet files of a table that is still being added to."""
+def table_stream(spark: SparkSession, path: str, bytes_per_batch: int = 256 << 20) -> DataFrame:
+    """Responses from the Parquet files of a table that is still being added to.
+
+    Batches are cut by size, not by number of files: every batch costs a round
+    of tasks that report to the driver, however little it holds.
+    """
     schema = spark.read.parquet(path).schema
     pattern = f"{path[:-1]}[{path[-1]}]"  # a stream reads a folder or a pattern; the pattern also finds a table in one file
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern).select("url", "fetched_at", "body")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern).select("url", "fetched_at", "body")
 
 
 def envelope_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -83,7 +87,7 @@ def _write(store: str):
             counts = rows.groupBy("batch", "kind", "season_code").agg(
                 F.count(F.lit(1)).alias("responses"), F.count_if(~F.col("readable")).alias("unreadable"), F.max("fetched_at").alias("newest")
             )
-            writer(counts.coalesce(1), "batch").parquet(f"{store}/log")
+            writer(counts.repartition(1), "batch").parquet(f"{store}/log")
         finally:
             rows.unpersist()
 

@@ -8,6 +8,7 @@ from datetime import datetime
 import pytest
 
 from courtbase.sources import feeds, responses
+from courtbase.streaming import responses as arrivals
 
 LIVE = "https://live.example.test/api"
 SEASONS = "https://feed.example.test/v2/competitions/E/seasons"
@@ -93,3 +94,13 @@ def test_backlog_names_what_is_missing_and_why(spark):
 @pytest.mark.parametrize("extract", [responses.extract_plays, responses.extract_shots, responses.extract_spells, responses.ordered_plays])
 def test_an_empty_log_gives_no_rows(spark, extract):
     assert extract(feeds.raw_feed_scan(log(spark).limit(0))).count() == 0
+
+
+def test_many_small_files_are_taken_in_as_one_batch(spark, tmp_path):
+    """Twenty made-up responses, one file each."""
+    rows = [(f"https://x/api/Points?gamecode={i}&seasoncode=E2025", datetime(2026, 1, 1), "{}") for i in range(20)]
+    source, store = str(tmp_path / "log.parquet"), str(tmp_path / "store")
+    spark.createDataFrame(rows, "url string, fetched_at timestamp, body string").repartition(20).write.parquet(source)
+    states = arrivals.ingest_responses(spark, [arrivals.table_stream(spark, source)], store, str(tmp_path / "checkpoint"))
+    assert states.where("status = 'current'").count() == 20
+    assert spark.read.parquet(f"{store}/log").select("batch").distinct().count() == 1

@@ -32,16 +32,27 @@ ATTRIBUTION = (
 )
 
 
-def write_table(df: DataFrame, path: str, seasons: list[str] | None = None) -> None:
+#: Bases that a full build writes straight into their tables, with each table's name.
+STORED_BASES = {"shots": "shots", "plays": "play_by_play"}
+#: Seasons that a task writes side by side; Spark sorts the rows of any further ones.
+OPEN_SEASONS = 100
+
+
+def write_table(df: DataFrame, path: str, seasons: list[str] | None = None, gather: bool = True) -> None:
     """Write one table; seasonal tables partitioned by season. With ``seasons`` only those are replaced, else all.
 
     A chosen season's partition is written by itself, so a season for which
     the new result has no rows ends up empty instead of keeping its old rows.
+    ``gather=False`` suits large tables that come straight from files: each task
+    writes one file per season it meets, without a shuffle or a sort.
     """
     if "season_code" in df.columns and seasons is not None:
         for season in seasons:
             rows = laid_out_by_season(df.where(F.col("season_code") == season)).drop("season_code")
             rows.write.mode("overwrite").parquet(os.path.join(path, f"season_code={season}"))
+    elif "season_code" in df.columns and not gather:
+        with session.setting(df.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", OPEN_SEASONS):
+            df.write.mode("overwrite").partitionBy("season_code").parquet(path)
     elif "season_code" in df.columns:
         laid_out_by_season(df).write.mode("overwrite").partitionBy("season_code").parquet(path)
     else:
@@ -120,14 +131,23 @@ def build_warehouse(spark: SparkSession, source_root: str, out: str, season: str
 
     Every table is derived from all inputs (so cross-season tables such as
     vacated roles see the previous season) but only the chosen season's
-    partitions are written. The quality report is written as JSON next to the
-    tables.
+    partitions are written. A full build writes shots and plays, by far the
+    largest tables, only once and derives the others from what it stored. The
+    quality report is written as JSON next to the tables.
     """
-    wh = Warehouse(spark, source_root).materialize_bases(session.fresh_dir(spark, "build-bases"))
+    source = Warehouse(spark, source_root)
     seasons = [season] if season is not None else None
+    stored_bases = STORED_BASES if seasons is None else {}
+    bases = tuple(name for name in Warehouse.BASES if name not in stored_bases)
+    wh = source.materialize_bases(session.fresh_dir(spark, "build-bases"), bases)
+    for base, name in stored_bases.items():
+        path = os.path.join(out, name)
+        write_table(getattr(source, base), path, gather=False)
+        wh.__dict__[base] = read_table(spark, path)
     tables = warehouse_tables(wh)
     for name, df in tables.items():
-        write_table(df, os.path.join(out, name), seasons)
+        if name not in stored_bases.values():
+            write_table(df, os.path.join(out, name), seasons)
     stored = StoredWarehouse(spark, out)
     stored.quality_report().coalesce(1).write.mode("overwrite").json(os.path.join(out, REPORT_FOLDER))
     written = {name: stored.table(name) for name in tables}

@@ -108,6 +108,27 @@ def test_bases_are_written_without_gathering_their_seasons(odd, tmp_path):
     assert not list((tmp_path / "shots").glob("season_code=*"))
 
 
+def test_a_full_build_shuffles_no_whole_plays_or_shots(spark, odd, tmp_path, monkeypatch):
+    gathered = []
+    lay_out = build.laid_out_by_season
+    monkeypatch.setattr(build, "laid_out_by_season", lambda df: gathered.append(set(df.columns)) or lay_out(df))
+    out = str(tmp_path / "wh")
+    build.build_warehouse(spark, odd.root, out)
+    assert gathered and not any({"play_info", "action_id"} & columns for columns in gathered)
+    for name, df in (("play_by_play", odd.plays), ("shots", odd.shots)):
+        stored = build.read_table(spark, os.path.join(out, name)).select(df.columns)
+        assert normalised_rows(stored.collect()) == normalised_rows(df.collect())
+
+
+def test_ungathered_seasons_are_written_by_each_task_in_its_own_order(spark, tmp_path):
+    rows = spark.range(8, numPartitions=2).selectExpr("concat('E', id % 2) AS season_code", "8 - id AS game_code")
+    build.write_table(rows, str(tmp_path / "t"), gather=False)
+    for season in ("E0", "E1"):
+        files = list((tmp_path / "t" / f"season_code={season}").glob("*.parquet"))
+        games = sorted([r.game_code for r in spark.read.parquet(str(f)).collect()] for f in files)
+        assert len(games) == 2 and all(g == sorted(g, reverse=True) for g in games)
+
+
 def clean_source(spark, odd, folder):
     """The odd tables without the games that fail an error-level check, written as a source folder.
 

@@ -87,29 +87,46 @@ def stints(games: DataFrame, started: DataFrame, plays: DataFrame) -> DataFrame:
     )
 
 
-def lineup_ratings(found: DataFrame, games: DataFrame, plays: DataFrame) -> DataFrame:
-    """Points for and against per club and five-man lineup while exactly these five are on court.
+def _tallies(games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Per side of ``games`` and stint its plays, points for and points against.
 
-    ``found`` are the stints of ``games``; games without stints do not count.
+    The sums follow the window in the same tasks, so a game's plays move once.
     """
-    so_far = Window.partitionBy(*GAME).orderBy("play_number").rowsBetween(Window.unboundedPreceding, 0)
-    changes = lambda team: F.count_if(_is_substitution() & (F.col("team_code") == F.col(team))).over(so_far)
-    side = lambda team: F.struct(F.col(team).alias("team_code"), changes(team).alias("stint"))
     clubs = games.select(*GAME, "home_team_code", "away_team_code")
-    numbered = plays.join(clubs, GAME).select(
+    moves = plays.join(clubs, GAME).select(
         *GAME,
+        "play_number",
         F.col("team_code").alias("actor"),
         _is_substitution().alias("substitution"),
         play_points().alias("points"),
-        F.array(side("home_team_code"), side("away_team_code")).alias("sides"),
+        "home_team_code",
+        "away_team_code",
     )
+    so_far = Window.partitionBy(*GAME).orderBy("play_number").rowsBetween(Window.unboundedPreceding, 0)
+    changes = lambda team: F.count_if(F.col("substitution") & (F.col("actor") == F.col(team))).over(so_far)
+    side = lambda own, other: F.struct(F.col(own).alias("team_code"), F.col(other).alias("opponent"), changes(own).alias("stint"))
+    sides = F.array(side("home_team_code", "away_team_code"), side("away_team_code", "home_team_code"))
+    numbered = moves.select(*GAME, "actor", "substitution", "points", sides.alias("sides"))
     on = numbered.where("NOT substitution").select(*GAME, "actor", "points", F.explode("sides").alias("side")).select("*", "side.*")
     total = lambda who: F.coalesce(F.sum(F.when(F.col("actor") == F.col(who), F.col("points"))), F.lit(0)).cast("bigint")
+    return on.groupBy(*GAME, "team_code", "stint").agg(
+        F.count(F.lit(1)).alias("plays"), total("team_code").alias("points_for"), total("opponent").alias("points_against")
+    )
+
+
+def lineup_ratings(found: DataFrame, games: DataFrame, plays: DataFrame) -> DataFrame:
+    """Points for and against per club and five-man lineup while exactly these five are on court.
+
+    ``found`` are the stints of ``games``; games without stints do not count.
+    """
+    sums = [F.sum(c).alias(c) for c in ("plays", "points_for", "points_against")]
+    five = found.where(F.col("persons") == FIVE).select(*GAME, "team_code", "stint", "lineup")
     return (
-        on.join(found.where(F.col("persons") == FIVE), [*GAME, "team_code", "stint"])
+        _tallies(games, plays)
+        .join(five, [*GAME, "team_code", "stint"])
         .groupBy("season_code", "team_code", "lineup", "game_code")
-        .agg(F.count(F.lit(1)).alias("plays"), total("team_code").alias("points_for"), total("opponent").alias("points_against"))
+        .agg(*sums)
         .groupBy("season_code", "team_code", "lineup")
-        .agg(F.count(F.lit(1)).alias("games"), *(F.sum(c).alias(c) for c in ("plays", "points_for", "points_against")))
+        .agg(F.count(F.lit(1)).alias("games"), *sums)
         .withColumn("net_points", F.col("points_for") - F.col("points_against"))
     )

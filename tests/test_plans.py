@@ -71,6 +71,14 @@ def test_whole_plays_are_shuffled_only_where_they_may_have_copies(spark, sf_dir,
             assert filtered, node
 
 
+def test_lineup_ratings_read_cleaned_plays_and_sum_them_before_they_meet_the_stints(spark, sf_dir):
+    plan = plan_text(jobs.lineup_ratings(spark, sf_dir))
+    assert "received_at" not in plan and "getbit(" not in plan
+    operators = re.findall(r"^\(\d+\) (\w+)", plan, re.M)
+    after = operators[operators.index("Window") + 1 :]
+    assert next(op for op in after if op.endswith(("Aggregate", "Join", "Exchange"))).endswith("Aggregate"), after
+
+
 @pytest.mark.parametrize("name", [
     "player_season_stats", "team_season_stats", "shot_zones", "game_completeness", "fantasy_player_season",
     "draft_board", "snake_draft_picks", "coach_rotation_profile", "vacated_role", "minute_pressure", "transfers",
